@@ -47,7 +47,7 @@ class Lake:
         return ingest.accepted(self.parsed())
 
     # --- layers ---------------------------------------------------------------------------
-    def _materialized(self, name: str, build) -> DataFrame:
+    def _materialized_path(self, name: str, build) -> str:
         key = (self.spark.sparkContext.applicationId, self.root, self.as_of.isoformat(), name)
         with _lock:
             path = _built.get(key)
@@ -55,7 +55,15 @@ class Lake:
                 path = storage.new_folder(self.spark, name)
                 build().write.parquet(path)
                 _built[key] = path
-        return self.spark.read.parquet(path)
+        return path
+
+    def _materialized(self, name: str, build) -> DataFrame:
+        return self.spark.read.parquet(self._materialized_path(name, build))
+
+    def silver_path(self) -> str:
+        """Folder of the written silver table."""
+        self.silver()
+        return self._materialized_path("silver", None)
 
     def bronze_with_payload(self) -> DataFrame:
         """Bronze rows plus the parsed ``payload`` variant."""

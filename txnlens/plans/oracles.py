@@ -1,0 +1,11 @@
+"""DuckDB SQL that states the result of some jobs directly over the input tables."""
+
+from txnlens.operators.audit import (PII_ACCESS_TRAIL_SQL, QUERY_LOG_WINDOW_SQL, SENSITIVE_ACCESS_BY_DAY_SQL,
+                                     SENSITIVE_QUERY_FILTER_SQL)
+
+ORACLES = {
+    "query_log_window": QUERY_LOG_WINDOW_SQL,
+    "sensitive_query_filter": SENSITIVE_QUERY_FILTER_SQL,
+    "pii_access_trail": PII_ACCESS_TRAIL_SQL,
+    "sensitive_access_by_day": SENSITIVE_ACCESS_BY_DAY_SQL,
+}
