@@ -20,6 +20,8 @@ NON_POSITIVE = "INVALID_VALUE_NON_POSITIVE"
 INVALID_FORMAT = "INVALID_FORMAT"
 FUTURE_DATE = "FUTURE_DATE"
 BRONZE_STAGE = "BRONZE"
+BRONZE_OUTCOME = "bronze"
+REJECTED_OUTCOME = "rejected"
 
 BRONZE_COLUMNS = (
     "source_partition", "source_offset", "raw_payload", "ingestion_timestamp",
@@ -154,12 +156,14 @@ def ingest_stats(messages: DataFrame) -> DataFrame:
 # --- bronze -----------------------------------------------------------------------------------
 
 def to_bronze(parsed: DataFrame, as_of=None, ingested_at: Column | None = None,
-              keep_payload: bool = True) -> DataFrame:
+              keep_payload: bool = False) -> DataFrame:
     """Accepted messages as bronze rows: payload text, lineage, flags, ingestion time, stage.
 
     ``ingested_at`` defaults to the time each message was read (``received_at``).
-    With ``keep_payload`` the parsed variant rides along as ``payload`` so that
-    enrichment in the same job does not parse the text again.
+    With ``keep_payload`` the parsed variant rides along as ``payload`` for
+    enrichment in the same job.  Written tables leave it out: storing the text
+    alone is cheaper, and re-parsing it once on read costs less than reading a
+    stored variant.
     """
     ingested = F.col("received_at") if ingested_at is None else ingested_at
     cols = [
@@ -186,6 +190,29 @@ def bronze_payload(bronze: DataFrame) -> DataFrame:
     return with_parsed(bronze, F.col("raw_payload"))
 
 
+def message_outcomes(messages: DataFrame, as_of=None) -> DataFrame:
+    """Every message as one row, parsed once: ``outcome`` = ``bronze`` with the bronze columns
+    (and ``latency_ms``) for accepted messages, ``rejected`` with raw bytes and reason otherwise.
+
+    Writing this frame partitioned by ``outcome`` fills the raw table and the
+    dead-letter output in a single pass over the log.
+    """
+    parsed = parse_messages(messages)
+    ok = F.col("reject_reason").isNull()
+    return parsed.select(
+        F.col("topic_partition").alias("source_partition"),
+        F.col("msg_offset").alias("source_offset"),
+        F.when(ok, F.col("msg_text")).alias("raw_payload"),
+        F.col("received_at").alias("ingestion_timestamp"),
+        F.when(ok, quality_flags(F.col("payload"), as_of)).alias("data_quality_flags"),
+        F.when(ok, F.lit(BRONZE_STAGE)).alias("processing_stage"),
+        F.when(ok, latency_ms(F.col("payload"), F.col("received_at"))).alias("latency_ms"),
+        F.when(~ok, F.col("msg_value")).alias("raw_value"),
+        F.col("reject_reason").alias("reason"),
+        F.when(ok, F.lit(BRONZE_OUTCOME)).otherwise(F.lit(REJECTED_OUTCOME)).alias("outcome"),
+    )
+
+
 # --- dead letters -----------------------------------------------------------------------------
 
 def untyped_reason(payload: Column) -> Column:

@@ -23,31 +23,31 @@ AMOUNT_QUANTILE_NAMES = ("p25", "median", "p75", "p90", "p95", "p99")
 SNAPSHOT_QUALITY_SCORE = 95
 MAX_INGEST_DELAY_SECONDS = 2
 
-_P = F.col("payload")
+PAYLOAD = "payload"
 
 
 def _amount() -> Column:
-    return P.amount_number(_P)
+    return P.amount_number(F.col(PAYLOAD))
 
 
 def _location() -> Column:
     """Location text; absent, null and non-text locations read as null."""
-    return F.when(P.member_kind(_P, "location") == F.lit("STRING"), P.text_member(_P, "location"))
+    return F.when(P.member_kind(F.col(PAYLOAD), "location") == F.lit("STRING"), P.text_member(F.col(PAYLOAD), "location"))
 
 
 def basic_stats(bronze: DataFrame) -> DataFrame:
     b = bronze_payload(bronze)
     return b.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(P.text_member(_P, "transaction_id")).alias("unique_transactions"),
-        F.count_distinct(P.text_member(_P, "user_id")).alias("unique_users"),
+        F.count_distinct(P.text_member(F.col(PAYLOAD), "transaction_id")).alias("unique_transactions"),
+        F.count_distinct(P.text_member(F.col(PAYLOAD), "user_id")).alias("unique_users"),
         F.min("ingestion_timestamp").alias("first_ingestion"),
         F.max("ingestion_timestamp").alias("last_ingestion"),
     )
 
 
 def _null_pct(field: str) -> Column:
-    absent = P.member(_P, field).isNull()
+    absent = P.member(F.col(PAYLOAD), field).isNull()
     return F.try_divide(F.count_if(absent) * F.lit(100.0), F.count(F.lit(1))).cast("double")
 
 
@@ -165,12 +165,12 @@ def quality_expectations(bronze: DataFrame) -> DataFrame:
     b = bronze_payload(bronze)
     complete = None
     for f in P.REQUIRED_FIELDS:
-        c = ~P.is_missing(_P, f)
+        c = ~P.is_missing(F.col(PAYLOAD), f)
         complete = c if complete is None else complete & c
-    kind = P.member_kind(_P, "amount")
-    accurate = P.is_number(kind) & F.coalesce(F.try_variant_get(_P, "$.amount", "double") > 0, F.lit(False))
-    card = F.when(P.member_kind(_P, "credit_card") == F.lit("STRING"), P.text_member(_P, "credit_card"))
-    delay = micros_between(P.event_time(_P), F.col("ingestion_timestamp"))
+    kind = P.member_kind(F.col(PAYLOAD), "amount")
+    accurate = P.is_number(kind) & F.coalesce(F.try_variant_get(F.col(PAYLOAD), "$.amount", "double") > 0, F.lit(False))
+    card = F.when(P.member_kind(F.col(PAYLOAD), "credit_card") == F.lit("STRING"), P.text_member(F.col(PAYLOAD), "credit_card"))
+    delay = micros_between(P.event_time(F.col(PAYLOAD)), F.col("ingestion_timestamp"))
     timely = F.coalesce((delay >= 0) & (delay <= MAX_INGEST_DELAY_SECONDS * 1_000_000), F.lit(False))
     known = F.coalesce(_location().isin(*R.KNOWN_CITIES), F.lit(False))
     rules = {"completeness": complete, "accuracy": accurate, "valid_card": valid_card(card),

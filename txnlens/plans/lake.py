@@ -65,17 +65,18 @@ class Lake:
         self.silver()
         return self._materialized_path("silver", None)
 
-    def bronze_with_payload(self) -> DataFrame:
-        """Bronze rows plus the parsed ``payload`` variant."""
+    def bronze(self) -> DataFrame:
+        """The written bronze table."""
         return self._materialized("bronze", lambda: ingest.to_bronze(self.parsed(), self.as_of))
 
-    def bronze(self) -> DataFrame:
-        return ingest.bronze_columns(self.bronze_with_payload())
+    def bronze_with_payload(self) -> DataFrame:
+        """Bronze rows plus ``payload``, the variant parsed from ``raw_payload`` (once per row)."""
+        return ingest.bronze_payload(self.bronze())
 
     def silver(self, processed_at=None) -> DataFrame:
         """Enriched rows; ``silver_processed_time`` is ``processed_at`` (default: the reference time)."""
         stamp = self.as_of if processed_at is None else processed_at
-        silver = self._materialized("silver", lambda: enrich.to_silver(self.bronze_with_payload(), self.as_of))
+        silver = self._materialized("silver", lambda: enrich.to_silver(self.bronze(), self.as_of))
         if processed_at is not None:
             silver = silver.withColumn("silver_processed_time", F.lit(str(stamp)).cast("timestamp_ntz"))
         return silver

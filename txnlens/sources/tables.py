@@ -32,9 +32,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a table arrives in fewer splits than the cluster has slots.
+
+    Parsing JSON dominates the cost of a message, so a log stored in a few
+    large files is spread round-robin before parsing.  Large inputs already
+    have more splits than slots and are left as they are (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The message log: ``(msg_offset, topic_partition, msg_key, msg_value, received_at)``."""
-    return read_table(spark, root, MESSAGES)
+    return spread(read_table(spark, root, MESSAGES))
 
 
 def read_query_history(spark: SparkSession, root: str) -> DataFrame:
@@ -42,4 +55,4 @@ def read_query_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_flush_batches(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FLUSH_BATCHES)
+    return spread(read_table(spark, root, FLUSH_BATCHES))
