@@ -35,3 +35,54 @@ def feature_correlations(silver: DataFrame, features: Sequence[str] = FEATURES)
     stacked = F.stack(F.lit(len(pairs)), *[x for i, (a, b) in enumerate(pairs)
                                           for x in (F.lit(a), F.lit(b), F.col(f"p{i}"))])
     return wide.select(stacked.alias("feature_a", "feature_b", "correlation"))
+
+
+def _category_text(c):
+    """Category values for indexing; null and empty text share one named value."""
+    return F.when(c.isNull() | (c == F.lit("")), F.lit("(blank)")).otherwise(c)
+
+
+def fraud_classifier(silver: DataFrame, test_fraction: float = 0.2, seed: int = 7, max_iter: int = 50):
+    """Train a logistic-regression fraud classifier and evaluate it on a held-out share.
+
+    Features: log amount, hour, weekday, quality score, and one-hot location and
+    category (unseen values get their own slot).  Training is Spark ML's
+    distributed optimiser; the split is a seeded random split.  Returns
+    ``(model, metrics)`` where ``metrics`` is one row of row counts, area under
+    the ROC curve and accuracy on the held-out rows.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    rows = silver.select(
+        F.log1p(F.col("amount").cast("double")).alias("log_amount"),
+        F.coalesce(F.col("hour_of_day"), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(F.col("day_of_week"), F.lit(-1)).cast("double").alias("weekday"),
+        F.col("data_quality_score").cast("double").alias("quality"),
+        _category_text(F.col("location")).alias("location"),
+        _category_text(F.col("category")).alias("category"),
+        F.col("is_fraud").cast("double").alias("label"),
+    )
+    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    stages = [
+        StringIndexer(inputCols=["location", "category"], outputCols=["location_ix", "category_ix"],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=["location_ix", "category_ix"], outputCols=["location_vec", "category_vec"],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=["log_amount", "hour", "weekday", "quality", "location_vec", "category_vec"],
+                        outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
+    ]
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored) \
+        if scored.select("label").distinct().count() > 1 else None
+    train_rows = train.count()
+    m = scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                   F.avg("label").alias("test_fraud_share"))
+    metrics = m.select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"),
+                       F.lit(auc).cast("double").alias("auc"), "accuracy", "test_fraud_share")
+    return model, metrics

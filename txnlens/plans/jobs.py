@@ -417,6 +417,12 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     return analysis.feature_correlations(_lake(spark, root).silver())
 
 
+def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train the fraud classifier on the enriched table; one row of held-out metrics."""
+    _, metrics = analysis.fraud_classifier(_lake(spark, root).silver())
+    return metrics
+
+
 # --- health -----------------------------------------------------------------------------------
 
 def load_test_reconcile(spark: SparkSession, root: str, sent=None, target=None, seconds: float = 130.0) -> DataFrame:
