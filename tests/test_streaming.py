@@ -1,4 +1,5 @@
 import os
+import time
 
 from helpers import messages, payload
 from txnlens.operators import enrich, ingest
@@ -16,9 +17,9 @@ def values():
     return vals
 
 
-def run_ingest(spark, landed, sink, ckpt):
+def run_ingest(spark, landed, sink, ckpt, trigger=None):
     stream = s_ingest.read_message_stream(spark, landed, max_per_batch=10)
-    q = s_ingest.stream_bronze(stream, sink, ckpt, AS_OF)
+    q = s_ingest.stream_bronze(stream, sink, ckpt, AS_OF, trigger)
     q.awaitTermination()
     return q
 
@@ -28,8 +29,17 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     s_ingest.land_segments(msgs, f"{scratch}/landed", 10)
     files = sorted(p for p in os.listdir(f"{scratch}/landed") if p.endswith(".parquet"))
     assert len(files) >= 4
+    # Stop a running stream after its first micro-batch, then resume from the checkpoint.
+    stream = s_ingest.read_message_stream(spark, f"{scratch}/landed", max_per_batch=10)
+    q = s_ingest.stream_bronze(stream, f"{scratch}/sink", f"{scratch}/ckpt", AS_OF, {"processingTime": "1 second"})
+    deadline = time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["numInputRows"] == 0) and time.time() < deadline:
+        time.sleep(0.1)
+    q.stop()
+    assert q.lastProgress["numInputRows"] <= 10
+    assert spark.read.parquet(f"{scratch}/sink").count() > 0
     q = run_ingest(spark, f"{scratch}/landed", f"{scratch}/sink", f"{scratch}/ckpt")
-    assert q.lastProgress is not None and q.lastProgress["numInputRows"] <= 10
+    assert all(p["numInputRows"] <= 10 for p in q.recentProgress)
     # A restart over the same checkpoint finds nothing new and writes nothing.
     run_ingest(spark, f"{scratch}/landed", f"{scratch}/sink", f"{scratch}/ckpt")
     got = s_ingest.bronze_table(spark, f"{scratch}/sink")
