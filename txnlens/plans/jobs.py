@@ -3,7 +3,7 @@
 ``root`` holds ``txn_messages``, ``flush_batches``, ``query_history`` and the
 saved gold tables as ``<name>.parquet``.  Jobs that maintain tables write them
 under the shared work folder and return what they wrote, read back.  The
-reference time defaults to the end of the event span so that lookbacks over
+as-of time defaults to the end of the event span so that lookbacks over
 the sample data are not empty; pass ``as_of=None`` for the clock.
 """
 

@@ -1,6 +1,6 @@
 """The layered tables of one input folder: messages -> bronze -> silver.
 
-Bronze and silver are written once per session, input folder and reference
+Bronze and silver are written once per session, input folder and as-of
 time, into the shared work folder (``spark.checkpoint.dir``), and read back for
 every job that needs them.  That mirrors how the layers are separate tables in
 production, keeps the JSON parse to a single pass, and cuts the lineage so a
@@ -74,7 +74,7 @@ class Lake:
         return ingest.bronze_payload(self.bronze())
 
     def silver(self, processed_at=None) -> DataFrame:
-        """Enriched rows; ``silver_processed_time`` is ``processed_at`` (default: the reference time)."""
+        """Enriched rows; ``silver_processed_time`` is ``processed_at`` (default: the as-of time)."""
         stamp = self.as_of if processed_at is None else processed_at
         silver = self._materialized("silver", lambda: enrich.to_silver(self.bronze(), self.as_of))
         if processed_at is not None:
