@@ -68,12 +68,8 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_messages_to_bronze(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bronze table from the message log (rejects go to a dead-letter folder)."""
-    lake = _lake(spark, root, as_of)
-    bronze = lake.bronze()
-    rejects = lake.parsed().filter(F.col("reject_reason").isNotNull())
-    ingest.dead_letters(rejects).write.parquet(storage.new_folder(spark, "bronze_rejects"))
-    return bronze
+    """Bronze table from the message log; rejects land in the same pass as dead letters."""
+    return _lake(spark, root, as_of).bronze()
 
 
 def unnest_flush_batches(spark: SparkSession, root: str) -> DataFrame:

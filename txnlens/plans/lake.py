@@ -47,13 +47,16 @@ class Lake:
         return ingest.accepted(self.parsed())
 
     # --- layers ---------------------------------------------------------------------------
-    def _materialized_path(self, name: str, build) -> str:
+    def _materialized_path(self, name: str, build, partition_by: str | None = None) -> str:
         key = (self.spark.sparkContext.applicationId, self.root, self.as_of.isoformat(), name)
         with _lock:
             path = _built.get(key)
             if path is None:
                 path = storage.new_folder(self.spark, name)
-                build().write.parquet(path)
+                writer = build().write
+                if partition_by:
+                    writer = writer.partitionBy(partition_by)
+                writer.parquet(path)
                 _built[key] = path
         return path
 
@@ -65,9 +68,25 @@ class Lake:
         self.silver()
         return self._materialized_path("silver", None)
 
+    def outcomes_path(self) -> str:
+        """Folder of every message's outcome, partitioned by ``outcome`` (bronze / rejected).
+
+        One pass over the log writes the bronze rows and the dead letters of rejected messages.
+        """
+        return self._materialized_path(
+            "ingest", lambda: ingest.message_outcomes(self.messages(), self.as_of), partition_by="outcome")
+
     def bronze(self) -> DataFrame:
         """The written bronze table."""
-        return self._materialized("bronze", lambda: ingest.to_bronze(self.parsed(), self.as_of))
+        rows = self.spark.read.parquet(self.outcomes_path())
+        return ingest.bronze_columns(rows.filter(F.col("outcome") == F.lit(ingest.BRONZE_OUTCOME)))
+
+    def rejected(self) -> DataFrame:
+        """Dead letters of messages that could not be decoded."""
+        rows = self.spark.read.parquet(self.outcomes_path())
+        return rows.filter(F.col("outcome") == F.lit(ingest.REJECTED_OUTCOME)).select(
+            F.col("source_partition").alias("topic_partition"), F.col("source_offset").alias("msg_offset"),
+            "raw_value", F.col("ingestion_timestamp").alias("received_at"), "reason")
 
     def bronze_with_payload(self) -> DataFrame:
         """Bronze rows plus ``payload``, the variant parsed from ``raw_payload`` (once per row)."""
