@@ -94,6 +94,35 @@ def to_silver(bronze: DataFrame, processed_at=None) -> DataFrame:
     return out
 
 
+SILVER_OUTCOME = "silver"
+UNTYPED_OUTCOME = "untyped"
+FILTERED_OUTCOME = "filtered"
+
+
+def enrichment_outcomes(bronze: DataFrame, processed_at=None) -> DataFrame:
+    """Every bronze row, parsed once, with ``outcome``: ``silver`` (kept and scored),
+    ``untyped`` (dead letter: ``raw_payload`` and ``reason`` kept) or ``filtered``
+    (amount not positive in whole units, or absent).
+
+    Writing it partitioned by ``outcome`` fills the enriched table and the
+    enrichment dead letters in one pass over bronze.
+    """
+    typed = with_typed(bronze_payload(bronze))
+    untyped = F.col("untyped_reason").isNotNull()
+    outcome = (F.when(untyped, F.lit(UNTYPED_OUTCOME))
+               .when(F.coalesce(R.whole_units(F.col("raw_amount")) > 0, F.lit(False)), F.lit(SILVER_OUTCOME))
+               .otherwise(F.lit(FILTERED_OUTCOME)))
+    return scored(typed).select(
+        *SILVER_COLUMNS[:19],
+        F.col("ingestion_timestamp").alias("bronze_ingestion_time"),
+        ntz(processed_at).alias("silver_processed_time"),
+        R.quality_score(F.col("data_quality_flags")).alias("data_quality_score"),
+        F.when(untyped, F.col("raw_payload")).alias("raw_payload"),
+        F.col("untyped_reason").alias("reason"),
+        outcome.alias("outcome"),
+    )
+
+
 def amount_only_scoring(typed: DataFrame) -> DataFrame:
     """Fraud flag and risk score from the unrounded amount alone (no sender label)."""
     amount = F.col("raw_amount")

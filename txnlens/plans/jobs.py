@@ -128,13 +128,8 @@ def amount_only_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched table (untypeable rows are written to a dead-letter folder)."""
-    lake = _lake(spark, root)
-    silver = lake.silver()
-    typed = enrich.with_typed(lake.bronze_with_payload()).filter(F.col("untyped_reason").isNotNull())
-    typed.select("source_partition", "source_offset", "raw_payload", "ingestion_timestamp",
-                 F.col("untyped_reason").alias("reason")).write.parquet(storage.new_folder(spark, "silver_rejects"))
-    return silver
+    """The enriched table; untypeable rows land as dead letters in the same pass."""
+    return _lake(spark, root).silver()
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -63,10 +63,14 @@ class Lake:
     def _materialized(self, name: str, build) -> DataFrame:
         return self.spark.read.parquet(self._materialized_path(name, build))
 
+    def enriched_path(self) -> str:
+        """Folder of every bronze row's enrichment outcome, partitioned by ``outcome``."""
+        return self._materialized_path(
+            "enriched", lambda: enrich.enrichment_outcomes(self.bronze(), self.as_of), partition_by="outcome")
+
     def silver_path(self) -> str:
-        """Folder of the written silver table."""
-        self.silver()
-        return self._materialized_path("silver", None)
+        """Folder of the written silver table (its columns plus two always-null dead-letter columns)."""
+        return f"{self.enriched_path()}/outcome={enrich.SILVER_OUTCOME}"
 
     def outcomes_path(self) -> str:
         """Folder of every message's outcome, partitioned by ``outcome`` (bronze / rejected).
@@ -95,11 +99,18 @@ class Lake:
     def silver(self, processed_at=None) -> DataFrame:
         """Enriched rows; ``silver_processed_time`` is ``processed_at`` (default: the as-of time)."""
         stamp = self.as_of if processed_at is None else processed_at
-        silver = self._materialized("silver", lambda: enrich.to_silver(self.bronze(), self.as_of))
+        silver = self.spark.read.parquet(self.silver_path()).select(*enrich.SILVER_COLUMNS)
         if processed_at is not None:
             silver = silver.withColumn("silver_processed_time", F.lit(str(stamp)).cast("timestamp_ntz"))
         return silver
 
+    def untyped(self) -> DataFrame:
+        """Enrichment dead letters: bronze rows whose amount or timestamp cannot be typed."""
+        rows = self.spark.read.parquet(self.enriched_path())
+        return rows.filter(F.col("outcome") == F.lit(enrich.UNTYPED_OUTCOME)).select(
+            "source_partition", "source_offset", "raw_payload",
+            F.col("bronze_ingestion_time").alias("ingestion_timestamp"), "reason")
+
     def typed(self) -> DataFrame:
         """Accepted messages with typed fields, raw amount, sender label and ``untyped_reason``."""
         return enrich.with_typed(self.parsed_accepted())
