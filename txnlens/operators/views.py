@@ -36,14 +36,19 @@ def masking_sample(silver: DataFrame, role: str | None, n: int = 10,
 
 
 def masked_exports(silver: DataFrame, roles: Sequence[str] = EXPORT_ROLES,
-                   exempt: Sequence[str] = EXEMPT_ROLES) -> DataFrame:
-    """One masked copy of the personal columns per role, tagged with the role."""
+                   exempt: Sequence[str] = EXEMPT_ROLES,
+                   policies: Mapping[str, Callable[[Column], Column]] = DEFAULT_POLICIES) -> DataFrame:
+    """One copy of the personal columns per role, masked as that role sees them.
+
+    A single scan: each row is repeated once per role by a generator and the
+    masks are chosen per row from the role, so the work does not grow with
+    one scan per role.
+    """
     cols = ["source_partition", "source_offset", "transaction_id", "name", "credit_card", "ip_address", "location"]
-    parts = [role_masked_view(silver.select(*cols), r, exempt).select(F.lit(r).alias("role"), *cols) for r in roles]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tagged = silver.select(*cols, F.explode(F.array(*[F.lit(r).cast("string") for r in roles])).alias("role"))
+    clear = F.coalesce(F.col("role").isin(*exempt), F.lit(False))
+    masked = {c: F.when(clear, F.col(c)).otherwise(fn(F.col(c))) for c, fn in policies.items() if c in cols}
+    return tagged.withColumns(masked).select("role", *cols)
 
 
 def write_masked_exports(exports: DataFrame, folder: str) -> None:
