@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.times import as_of_time, ntz
+from txnlens.operators import skew
 
 SIGMA = 3.0
 ALERT_THRESHOLD = 5
 LOOKBACK_DAYS = 30
-# Join the per-user statistics by broadcast up to this many users.
-MAX_BROADCAST_KEYS = 250_000
-# In the shuffled join, a user with more than this share of the rows is treated as heavy.
-HEAVY_SHARE = 1e-4
+MAX_BROADCAST_KEYS = skew.MAX_BROADCAST_KEYS
 
 SCORE_COLUMNS = ("source_partition", "source_offset", "transaction_id", "user_id", "amount", "location",
                  "is_fraud", "z_score")
@@ -35,29 +33,6 @@ def recent(silver: DataFrame, as_of=None, days: int = LOOKBACK_DAYS) -> DataFram
     return silver.filter(F.col("timestamp") >= ntz(start))
 
 
-def join_key_stats(rows: DataFrame, stats: DataFrame, key: str,
-                   max_broadcast_keys: int = MAX_BROADCAST_KEYS, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """Left-join per-key statistics (one row per non-null key, with a ``_n`` row count) to ``rows``.
-
-    Rows with a null key get null statistics without entering any join.
-    """
-    keyed = rows.filter(F.col(key).isNotNull())
-    unkeyed = rows.filter(F.col(key).isNull())
-    stat_cols = [c for c in stats.columns if c != key]
-    null_stats = unkeyed.select("*", *[F.lit(None).cast(stats.schema[c].dataType).alias(c) for c in stat_cols])
-    n_keys = stats.count()
-    if n_keys <= max_broadcast_keys:
-        joined = keyed.join(F.broadcast(stats), key, "left")
-    else:
-        total = stats.agg(F.sum("_n")).first()[0] or 0
-        heavy = stats.filter(F.col("_n") > F.lit(total * heavy_share))  # at most 1 / heavy_share keys
-        light = stats.join(F.broadcast(heavy.select(key)), key, "left_anti")
-        hot_rows = keyed.join(F.broadcast(heavy), key, "inner")
-        cold_rows = keyed.join(F.broadcast(heavy.select(key)), key, "left_anti").join(light, key, "left")
-        joined = hot_rows.unionByName(cold_rows)
-    return joined.unionByName(null_stats.select(*joined.columns))
-
-
 def user_zscores(silver: DataFrame, as_of=None, days: int = LOOKBACK_DAYS,
                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """z = (ln(1 + amount) - user mean) / user sample stddev; 0 when undefined or not finite."""
@@ -65,7 +40,7 @@ def user_zscores(silver: DataFrame, as_of=None, days: int = LOOKBACK_DAYS,
         *[c for c in SCORE_COLUMNS if c != "z_score"], F.log1p(F.col("amount").cast("double")).alias("_x"))
     stats = (rows.filter(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.stddev_samp("_x").alias("_sd")))
-    joined = join_key_stats(rows, stats, "user_id", max_broadcast_keys)
+    joined = skew.join_key_stats(rows, stats, "user_id", max_broadcast_keys)
     raw = F.try_divide(F.col("_x") - F.col("_mean"), F.col("_sd"))
     finite = raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
     ok = (F.col("_n") > 1) & (F.col("_sd") > 0) & finite

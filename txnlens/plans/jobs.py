@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.masking import mask_card, mask_card_strict, mask_ip, mask_name
 from txnlens.functions.rules import quality_score
 from txnlens.operators import (analysis, audit, batches, enrich, health, ingest, marts, outliers, profile,
-                               stats, views)
+                               reconcile, stats, views)
 from txnlens.plans.lake import DEFAULT_AS_OF, Lake
 from txnlens.sources import storage, tables
 
@@ -419,3 +419,21 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 def load_test_reconcile(spark: SparkSession, root: str, sent=None, target=None, seconds: float = 130.0) -> DataFrame:
     lake = _lake(spark, root)
     return health.reconcile_layers(lake.messages(), lake.bronze_with_payload(), lake.silver(), sent, target, seconds)
+
+
+# --- reconciliation ---------------------------------------------------------------------------
+
+def resend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages resent byte for byte, per date of first receipt."""
+    return reconcile.resend_report(_lake(spark, root).messages())
+
+
+def duplicate_flush_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Loader batches landed more than once, each later landing with its original."""
+    return reconcile.duplicate_batches(tables.read_flush_batches(spark, root))
+
+
+def gold_daily_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Saved daily summaries compared with the same dates recomputed from the enriched table."""
+    lake = _lake(spark, root)
+    return reconcile.gold_drift(lake.table(tables.DAILY_SUMMARY), lake.silver())
