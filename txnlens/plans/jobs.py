@@ -23,6 +23,8 @@ from txnlens.sources import storage, tables
 
 PII_COLUMNS = ("name", "credit_card", "ip_address")
 
+_log = logging.getLogger("txnlens.jobs")
+
 
 def _lake(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Lake:
     return Lake(spark, root, as_of)
@@ -68,8 +70,15 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_messages_to_bronze(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bronze table from the message log; rejects land in the same pass as dead letters."""
-    return _lake(spark, root, as_of).bronze()
+    """Bronze table from the message log; rejects land in the same pass as dead letters.
+
+    The number of rejected messages, per reason, is logged.
+    """
+    lake = _lake(spark, root, as_of)
+    bronze = lake.bronze()
+    counts = {r["reason"]: r["n"] for r in lake.rejected().groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    _log.info("bronze ingest of %s: rejected messages by reason %s", root, counts)
+    return bronze
 
 
 def unnest_flush_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +86,18 @@ def unnest_flush_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_flush_batches_to_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze rows from the older loader's batches, appended to a bronze folder."""
-    unnested = batches.unnest_flush_batches(tables.read_flush_batches(spark, root))
+    """Bronze rows from the older loader's batches, appended to a bronze folder.
+
+    Bodies that are not JSON arrays and envelopes without an object payload are
+    skipped; their numbers are logged.
+    """
+    raw = tables.read_flush_batches(spark, root)
+    unnested = batches.unnest_flush_batches(raw)
     folder = storage.new_folder(spark, "bronze_from_batches")
     storage.append_table(batches.flush_batches_to_bronze(unnested), folder)
+    skipped = batches.flush_batch_counts(raw, unnested).first()
+    _log.info("loaded batches of %s: skipped %d bodies and %d envelopes", root,
+              skipped["skipped_bodies"], skipped["skipped_envelopes"])
     return spark.read.parquet(folder)
 
 
@@ -397,7 +414,7 @@ def outlier_detection_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     alert = outliers.outlier_alert(found, threshold).first()
     if alert is not None and alert["alert"]:
         top = [r.asDict() for r in outliers.priority_outliers(found, 5).collect()]
-        logging.getLogger("txnlens.outliers").warning(
+        _log.warning(
             "outlier alert: %d outliers (threshold %d); largest: %s", alert["outlier_count"], threshold, top)
     return storage.read_snapshot(spark, folder)
 
