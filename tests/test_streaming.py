@@ -1,6 +1,8 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from helpers import messages, payload
 from txnlens.operators import enrich, ingest
 from txnlens.streaming import enrich as s_enrich
@@ -62,13 +64,25 @@ def test_silver_stream_and_dedupe(spark, scratch):
     silver = spark.read.parquet(f"{scratch}/silver")
     batch = enrich.to_silver(ingest.to_bronze(ingest.parse_messages(msgs), AS_OF), AS_OF)
     assert silver.count() == batch.count() == 30
-    stream = spark.readStream.format("parquet").schema(silver.schema).load(f"{scratch}/silver")
-    dq = (s_enrich.dedupe_stream(stream).writeStream.format("parquet")
-          .option("checkpointLocation", f"{scratch}/ckpt2").trigger(availableNow=True).start(f"{scratch}/dedup"))
-    dq.awaitTermination()
-    got = sorted(r["source_offset"] for r in spark.read.parquet(f"{scratch}/dedup").collect())
-    want = sorted(r["source_offset"] for r in enrich.dedupe_transactions(silver).collect())
+
+    # Resends arrive later: give each row its own ingestion time and land the rows in
+    # ingestion order, one file per slice, so the stream reads them in that order.
+    timed = silver.withColumn("bronze_ingestion_time",
+                              F.col("bronze_ingestion_time") + F.make_dt_interval(secs=F.col("source_offset")))
+    for lo, hi in [(0, 12), (12, 24), (24, 40)]:
+        timed.filter((F.col("source_offset") >= lo) & (F.col("source_offset") < hi)).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/ordered")
+        time.sleep(1.1)
+    ordered = spark.read.parquet(f"{scratch}/ordered")
+    stream = (spark.readStream.format("parquet").schema(ordered.schema).option("maxFilesPerTrigger", 1)
+              .load(f"{scratch}/ordered"))
+    s_enrich.dedupe_stream(stream, f"{scratch}/dedup", f"{scratch}/state", f"{scratch}/ckpt2").awaitTermination()
+    got = sorted(r["source_offset"] for r in s_enrich.read_deduped(spark, f"{scratch}/dedup").collect())
+    want = sorted(r["source_offset"] for r in enrich.dedupe_transactions(ordered).collect())
     assert got == want == list(range(20))
+    # A restart over the same checkpoint adds nothing.
+    s_enrich.dedupe_stream(stream, f"{scratch}/dedup", f"{scratch}/state", f"{scratch}/ckpt2").awaitTermination()
+    assert s_enrich.read_deduped(spark, f"{scratch}/dedup").count() == 20
 
 
 def test_running_counters(spark, scratch):

@@ -4,21 +4,23 @@
 tracks which committed files it has processed in its checkpoint, so each
 trigger enriches only new bronze rows, a trigger without new files writes
 nothing, and a restart neither skips nor repeats rows.
+
+``dedupe_stream`` removes resent transactions from the enriched stream with
+JVM-side batch operators per micro-batch and a table of recorded ids as its
+state (see its docstring).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnlens.operators import enrich
 from txnlens.streaming.ingest import BRONZE
 
-DEDUPE_WINDOW = "1 hour"
+DEDUPE_WINDOW_SECONDS = 3600
 
 
 def read_bronze_stream(spark: SparkSession, sink: str, schema) -> DataFrame:
@@ -35,31 +37,60 @@ def stream_silver(bronze_stream: DataFrame, sink: str, checkpoint: str, availabl
     return writer.start(sink)
 
 
-def _keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of an id not seen before; remember the id until the watermark passes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        return
-    first = batch.sort_values(["bronze_ingestion_time", "source_partition", "source_offset"]).head(1)
-    first_ms = int(pd.Timestamp(first["_event_time"].iloc[0]).value // 1_000_000)
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + 3_600_000)
-    yield first.drop(columns=["_event_time"])
+def _watermark(spark: SparkSession, marks_dir: str, batch_id: int, window_seconds: int):
+    """Latest first-arrival time seen by earlier batches, less the window; None before any."""
+    try:
+        marks = spark.read.schema("max_time timestamp_ntz, batch_id long").json(marks_dir)
+    except Exception:  # no batch has finished yet
+        return None
+    row = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()
+    if row is None or row[0] is None:
+        return None
+    return row[0] - dt.timedelta(seconds=window_seconds)
 
 
-def dedupe_stream(silver_stream: DataFrame, window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Drop resent transaction ids, keeping the first arrival; rows without an id pass.
+def dedupe_stream(silver_stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
+                  window_seconds: int = DEDUPE_WINDOW_SECONDS, trigger: dict | None = None):
+    """Drop resent transaction ids from an enriched stream, keeping the first arrival.
 
-    State per id is bounded by a watermark on ingestion time, so ids are
-    forgotten once no copy within ``window`` can arrive any more.  Within one
-    micro-batch the earliest-ingested copy wins.
+    Each micro-batch keeps its earliest-ingested row per id (a map-side combined
+    ``min``), then drops ids already recorded by earlier batches within the
+    window, and records the ids it kept.  The recorded ids are the dedupe state:
+    a table of ``(transaction_id, first_time)`` per batch, read only from the
+    window behind the watermark (the latest first-arrival time minus
+    ``window_seconds``), so the state consulted stays bounded by the window.
+    Rows without an id pass.  Each batch writes its output and state under its
+    own batch id, so a batch replayed after a failure replaces its own files.
+    Returns the ``StreamingQuery``.
     """
-    keyed = silver_stream.filter(F.col("transaction_id").isNotNull()).withColumn(
-        "_event_time", F.col("bronze_ingestion_time").cast("timestamp")).withWatermark("_event_time", window)
-    schema = silver_stream.schema
-    deduped = keyed.groupBy("transaction_id").applyInPandasWithState(
-        _keep_first, schema, "first_ms long", "append", GroupStateTimeout.EventTimeTimeout)
-    return deduped.unionByName(silver_stream.filter(F.col("transaction_id").isNull()))
+    spark = silver_stream.sparkSession
+    marks_dir = f"{state_dir}/_marks"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            firsts = enrich.dedupe_transactions(batch.filter(F.col("transaction_id").isNotNull()))
+            mark = _watermark(spark, marks_dir, batch_id, window_seconds)
+            if mark is not None:
+                seen = (spark.read.parquet(state_dir)
+                        .filter((F.col("batch_id") < batch_id) & (F.col("first_time") >= F.lit(mark)))
+                        .select("transaction_id"))
+                firsts = firsts.join(seen, "transaction_id", "left_anti")
+            firsts = firsts.persist()
+            out = firsts.unionByName(batch.filter(F.col("transaction_id").isNull()))
+            out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            firsts.select("transaction_id", F.col("bronze_ingestion_time").alias("first_time")).write.mode(
+                "overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+            latest = batch.agg(F.max("bronze_ingestion_time").alias("max_time")).withColumn(
+                "batch_id", F.lit(batch_id).cast("long"))
+            latest.coalesce(1).write.mode("overwrite").json(f"{marks_dir}/batch={batch_id}")
+            firsts.unpersist()
+        finally:
+            batch.unpersist()
+
+    writer = silver_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir).drop("batch_id")
