@@ -223,21 +223,17 @@ def compliance_eda_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def end_to_end_location_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Messages -> bronze -> silver -> seven-day location risk, writing every layer.
 
-    The log is parsed once for bronze rows and rejects together (one write
-    partitioned by outcome), and bronze is parsed once more for enrichment.
+    Two passes over the data, each parsing JSON once: the log becomes bronze rows
+    and decode rejects (one write partitioned by outcome), and bronze becomes
+    silver rows and enrichment dead letters (likewise).
     """
     lake = _lake(spark, root, as_of)
     out = storage.new_folder(spark, "end_to_end")
     ingest.message_outcomes(lake.messages(), lake.as_of).write.partitionBy("outcome").parquet(f"{out}/ingest")
-    bronze = spark.read.parquet(f"{out}/ingest").filter(F.col("outcome") == ingest.BRONZE_OUTCOME)
-    typed = enrich.with_typed(ingest.bronze_payload(ingest.bronze_columns(bronze)))
-    (typed.filter(F.col("untyped_reason").isNotNull())
-     .select("source_partition", "source_offset", "raw_payload", "ingestion_timestamp",
-             F.col("untyped_reason").alias("reason"))
-     .write.parquet(f"{out}/dead_letters"))
-    enrich.to_silver(ingest.bronze_columns(bronze), lake.as_of).write.parquet(f"{out}/silver")
-    risk = marts.location_risk(spark.read.parquet(f"{out}/silver"), lake.as_of)
-    storage.write_snapshot(risk, f"{out}/location_risk")
+    bronze = ingest.bronze_columns(spark.read.parquet(f"{out}/ingest/outcome={ingest.BRONZE_OUTCOME}"))
+    enrich.enrichment_outcomes(bronze, lake.as_of).write.partitionBy("outcome").parquet(f"{out}/enriched")
+    silver = spark.read.parquet(f"{out}/enriched/outcome={enrich.SILVER_OUTCOME}")
+    storage.write_snapshot(marts.location_risk(silver, lake.as_of), f"{out}/location_risk")
     return storage.read_snapshot(spark, f"{out}/location_risk")
 
 
