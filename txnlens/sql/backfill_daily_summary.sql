@@ -1,23 +1 @@
-, days AS (
-    SELECT CAST("timestamp" AS DATE) AS summary_date, * FROM silver
-    WHERE "timestamp" >= TIMESTAMP '2024-01-01 00:00:00' AND "timestamp" < TIMESTAMP '2024-01-31 00:00:00'
-),
-loc AS (
-    SELECT summary_date, arg_min(location, (-n, location)) AS top_fraud_location FROM (
-        SELECT summary_date, location, COUNT(*) AS n FROM days WHERE location IS NOT NULL GROUP BY 1, 2
-    ) GROUP BY 1
-),
-hr AS (
-    SELECT summary_date, arg_min(hour_of_day, (-n, hour_of_day)) AS top_fraud_hour FROM (
-        SELECT summary_date, hour_of_day, COUNT(*) AS n FROM days WHERE hour_of_day IS NOT NULL GROUP BY 1, 2
-    ) GROUP BY 1
-)
-SELECT d.summary_date, COUNT(*) AS total_transactions, COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE is_fraud) / COUNT(*), 2)::DECIMAL(5, 2) AS fraud_rate,
-       SUM(amount)::DECIMAL(15, 2) AS total_amount,
-       COALESCE(SUM(amount) FILTER (WHERE is_fraud), 0)::DECIMAL(15, 2) AS fraud_amount,
-       ROUND(AVG(risk_score), 2)::DECIMAL(5, 2) AS avg_risk_score,
-       ANY_VALUE(loc.top_fraud_location) AS top_fraud_location, ANY_VALUE(hr.top_fraud_hour) AS top_fraud_hour,
-       COUNT(DISTINCT user_id) AS unique_users_affected
-FROM days d LEFT JOIN loc USING (summary_date) LEFT JOIN hr USING (summary_date)
-GROUP BY d.summary_date
+SELECT * FROM daily WHERE summary_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-30'

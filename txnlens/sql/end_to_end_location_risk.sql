@@ -1,10 +1 @@
-SELECT location, COUNT(*) AS total_transactions, COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE is_fraud) / COUNT(*), 2)::DECIMAL(5, 2) AS fraud_rate,
-       SUM(amount)::DECIMAL(15, 2) AS total_amount,
-       CASE WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 10 * COUNT(*) THEN 'CRITICAL'
-            WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 5 * COUNT(*) THEN 'HIGH'
-            WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 2 * COUNT(*) THEN 'MEDIUM'
-            ELSE 'LOW' END AS risk_level
-FROM silver
-WHERE "timestamp" >= TIMESTAMP '2024-01-23 23:59:59'
-GROUP BY location
+SELECT * FROM location_risk

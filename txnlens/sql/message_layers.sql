@@ -94,3 +94,78 @@ silver AS (
         (CASE WHEN has_flags THEN 90 ELSE 100 END)::DECIMAL(5, 2) AS data_quality_score
     FROM kept
 ),
+zscores AS (
+    SELECT source_partition, source_offset, transaction_id, user_id, amount, location, is_fraud,
+        CASE WHEN user_id IS NULL OR n <= 1 OR sd IS NULL OR sd = 0 OR raw_z IS NULL OR isnan(raw_z) OR isinf(raw_z)
+             THEN 0.0 ELSE raw_z END AS z_score
+    FROM (
+        SELECT *, (x - AVG(x) OVER u) / STDDEV_SAMP(x) OVER u AS raw_z, COUNT(*) OVER u AS n,
+               STDDEV_SAMP(x) OVER u AS sd
+        FROM (SELECT *, ln(1 + CAST(amount AS DOUBLE)) AS x FROM silver
+              WHERE "timestamp" >= TIMESTAMP '2023-12-31 00:00:00')
+        WINDOW u AS (PARTITION BY user_id)
+    )
+),
+outliers AS (
+    SELECT *, true AS is_outlier FROM zscores WHERE abs(z_score) > 3
+),
+days AS (
+    SELECT CAST("timestamp" AS DATE) AS summary_date, * FROM silver WHERE "timestamp" IS NOT NULL
+),
+daily AS (
+    SELECT d.summary_date, COUNT(*) AS total_transactions, COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+           ROUND(100.0 * COUNT(*) FILTER (WHERE is_fraud) / COUNT(*), 2)::DECIMAL(5, 2) AS fraud_rate,
+           SUM(amount)::DECIMAL(15, 2) AS total_amount,
+           COALESCE(SUM(amount) FILTER (WHERE is_fraud), 0)::DECIMAL(15, 2) AS fraud_amount,
+           ROUND(AVG(risk_score), 2)::DECIMAL(5, 2) AS avg_risk_score,
+           ANY_VALUE(loc.top_fraud_location) AS top_fraud_location, ANY_VALUE(hr.top_fraud_hour) AS top_fraud_hour,
+           COUNT(DISTINCT user_id) AS unique_users_affected
+    FROM days d
+    LEFT JOIN (
+        SELECT summary_date, arg_min(location, (-n, location)) AS top_fraud_location FROM (
+            SELECT summary_date, location, COUNT(*) AS n FROM days WHERE location IS NOT NULL GROUP BY 1, 2
+        ) GROUP BY 1
+    ) loc USING (summary_date)
+    LEFT JOIN (
+        SELECT summary_date, arg_min(hour_of_day, (-n, hour_of_day)) AS top_fraud_hour FROM (
+            SELECT summary_date, hour_of_day, COUNT(*) AS n FROM days WHERE hour_of_day IS NOT NULL GROUP BY 1, 2
+        ) GROUP BY 1
+    ) hr USING (summary_date)
+    GROUP BY d.summary_date
+),
+location_risk AS (
+    SELECT location, COUNT(*) AS total_transactions, COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+           ROUND(100.0 * COUNT(*) FILTER (WHERE is_fraud) / COUNT(*), 2)::DECIMAL(5, 2) AS fraud_rate,
+           SUM(amount)::DECIMAL(15, 2) AS total_amount,
+           CASE WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 10 * COUNT(*) THEN 'CRITICAL'
+                WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 5 * COUNT(*) THEN 'HIGH'
+                WHEN 100 * COUNT(*) FILTER (WHERE is_fraud) > 2 * COUNT(*) THEN 'MEDIUM'
+                ELSE 'LOW' END AS risk_level
+    FROM silver
+    WHERE "timestamp" >= TIMESTAMP '2024-01-23 23:59:59'
+    GROUP BY location
+),
+daily_merged AS (
+    SELECT * FROM daily_summary_prior
+    WHERE summary_date NOT IN (SELECT summary_date FROM daily WHERE summary_date = DATE '2024-01-30')
+    UNION ALL
+    SELECT *, TIMESTAMP '2024-01-30 23:59:59' AS updated_at FROM daily WHERE summary_date = DATE '2024-01-30'
+),
+location_merged AS (
+    SELECT * FROM location_risk_prior p
+    WHERE NOT EXISTS (SELECT 1 FROM location_risk r WHERE r.location IS NOT DISTINCT FROM p.location)
+    UNION ALL
+    SELECT *, TIMESTAMP '2024-01-30 23:59:59' AS last_updated FROM location_risk
+),
+masked AS (
+    SELECT source_partition, source_offset, transaction_id, user_id,
+           left(name, 1) || '****' || right(name, 1) AS name,
+           '****-****-****-' || right(credit_card, 4) AS credit_card,
+           amount, location, "timestamp", device_id,
+           CASE WHEN ip_address IS NULL THEN NULL
+                WHEN strpos(ip_address, '.') > 0 THEN split_part(ip_address, '.', 1) || '.***.***.***'
+                ELSE '***.***.***.***' END AS ip_address,
+           merchant, category, is_fraud, fraud_reason, risk_score, location_risk_level, hour_of_day, day_of_week,
+           bronze_ingestion_time, silver_processed_time, data_quality_score
+    FROM silver
+),

@@ -1,12 +1 @@
-, recent AS (
-    SELECT *, ln(1 + CAST(amount AS DOUBLE)) AS x FROM silver WHERE "timestamp" >= TIMESTAMP '2023-12-31 00:00:00'
-),
-scored AS (
-    SELECT *, (x - AVG(x) OVER u) / STDDEV_SAMP(x) OVER u AS raw_z, COUNT(*) OVER u AS n,
-           STDDEV_SAMP(x) OVER u AS sd
-    FROM recent WINDOW u AS (PARTITION BY user_id)
-)
-SELECT source_partition, source_offset, transaction_id, user_id, amount, location, is_fraud,
-       CASE WHEN user_id IS NULL OR n <= 1 OR sd IS NULL OR sd = 0 OR raw_z IS NULL OR isnan(raw_z) OR isinf(raw_z)
-            THEN 0.0 ELSE raw_z END AS z_score
-FROM scored
+SELECT * FROM zscores
