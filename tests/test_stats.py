@@ -4,22 +4,24 @@ import pytest
 from txnlens.operators import stats
 
 
-def test_exact_quantiles_match_numpy_with_groups_and_duplicates(spark):
+@pytest.mark.parametrize("in_memory", [0, 100_000])
+def test_exact_quantiles_match_numpy_with_groups_and_duplicates(spark, in_memory):
     rng = np.random.default_rng(3)
     vals = [float(v) for v in rng.integers(0, 50, 500)] + [7.0] * 300
     groups = [i % 3 for i in range(len(vals))]
     df = spark.createDataFrame([(g, v) for g, v in zip(groups, vals)], "g int, v double").repartition(5)
     qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = stats.exact_quantiles(df, "v", qs, ["g"])
+    got = stats.exact_quantiles(df, "v", qs, ["g"], max_distinct_in_memory=in_memory)
     for g in range(3):
         xs = np.array([v for gg, v in zip(groups, vals) if gg == g])
         assert got[(g,)] == pytest.approx(list(np.percentile(xs, [q * 100 for q in qs])))
 
 
-def test_exact_quantiles_single_and_empty(spark):
+@pytest.mark.parametrize("in_memory", [0, 100_000])
+def test_exact_quantiles_single_and_empty(spark, in_memory):
     one = spark.createDataFrame([(4.0,)], "v double")
-    assert stats.exact_quantiles(one, "v", [0.5, 0.95]) == {(): [4.0, 4.0]}
-    assert stats.exact_quantiles(one.limit(0), "v", [0.5]) == {}
+    assert stats.exact_quantiles(one, "v", [0.5, 0.95], max_distinct_in_memory=in_memory) == {(): [4.0, 4.0]}
+    assert stats.exact_quantiles(one.limit(0), "v", [0.5], max_distinct_in_memory=in_memory) == {}
 
 
 def test_histogram_matches_numpy(spark):

@@ -24,15 +24,35 @@ def _group_key(row, by: Sequence[str]) -> tuple:
     return tuple(row[b] for b in by)
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = ()) -> dict:
+# Up to this many distinct values per group, quantiles come from one in-memory aggregate.
+MAX_DISTINCT_IN_MEMORY = 100_000
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
+                    max_distinct_in_memory: int = MAX_DISTINCT_IN_MEMORY) -> dict:
     """``{group tuple: [quantile values]}`` by linear interpolation between order statistics.
 
-    Groups without values are absent.  The result is a small driver-side
-    mapping: one float per (group, quantile).
+    Values are first counted per distinct value.  When no group has more than
+    ``max_distinct_in_memory`` distinct values (checked), Spark's ``percentile``
+    with those counts as frequencies gives the answer in one aggregate, whose
+    buffer is bounded by that check.  Otherwise the ranks are found by range
+    partitioning (see the module docstring).  Groups without values are absent.
+    The result is a small driver-side mapping: one float per (group, quantile).
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    counts = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = storage.checkpoint(vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")))
+    widest = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if not widest:  # no values at all
+        return {}
+    if widest <= max_distinct_in_memory:
+        rows = counts.groupBy(*by).agg(F.percentile(F.col("_x"), list(qs), F.col("_c")).alias("_q")).collect()
+        return {_group_key(r, by): [float(v) for v in r["_q"]] for r in rows}
+    return _ranked_quantiles(counts, qs, by)
+
+
+def _ranked_quantiles(counts: DataFrame, qs: Sequence[float], by: list) -> dict:
+    """Quantiles from per-value counts of any size, via range partitioning and running sums."""
     ranged = (counts.repartitionByRange(*[F.col(b) for b in by], F.col("_x"))
               .withColumn("_pid", F.spark_partition_id()))
     # Pin the range partitioning so partition ids stay valid for both passes below.
@@ -58,7 +78,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
             wanted.add(g + (lo,))
             wanted.add(g + (hi,))
         targets[g] = lst
-    spark = df.sparkSession
+    spark = counts.sparkSession
     group_fields = "".join(f", {b} {ranged.schema[b].dataType.simpleString()}" for b in by)
     off_df = spark.createDataFrame([k + (v,) for k, v in offsets.items()], f"_pid int{group_fields}, _off long")
     w = Window.partitionBy("_pid", *by).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
@@ -128,9 +148,14 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Quartiles, whiskers (last values within 1.5 IQR) and the count beyond them, per group."""
+    """Quartiles, whiskers (last values within 1.5 IQR) and the count beyond them, per group.
+
+    The input is written once to the checkpoint folder, so its plan runs a single
+    time for both passes (quartiles, then whiskers).
+    """
     by = list(by)
     spark = df.sparkSession
+    df = storage.checkpoint(df.select(*by, value))
     quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], by)
     fields = ", ".join(f"{b} {df.schema[b].dataType.simpleString()}" for b in by)
     bounds_schema = (fields + ", " if fields else "") + "q1 double, median double, q3 double, lo double, hi double"
