@@ -38,7 +38,7 @@ flagged AS (
         CASE WHEN uid_kind IS NULL OR uid_kind = 'NULL' THEN 'MISSING' END AS uid_code,
         CASE WHEN amount_kind IS NULL
                   OR (amount_kind = 'BOOLEAN' AND amount_text = 'false')
-                  OR (amount_kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(amount_text AS DOUBLE) <= 0)
+                  OR (amount_kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(amount_text AS DOUBLE) <= 0)
                  THEN 'INVALID_VALUE_NON_POSITIVE'
              WHEN amount_kind = 'NULL' THEN 'MISSING'
         END AS amount_code,
