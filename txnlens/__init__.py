@@ -14,6 +14,7 @@ Sub-packages:
                  audit, latency, masking views
 * ``plans``      whole jobs over a folder of input tables
 * ``streaming``  micro-batch versions of ingest, enrichment, dedupe and refresh
+* ``sql``        the same rules stated as DuckDB SQL, to check the jobs against
 """
 
 __version__ = "0.1.0"
