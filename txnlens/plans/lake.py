@@ -2,9 +2,11 @@
 
 Bronze and silver are written once per session, input folder and as-of
 time, into the shared work folder (``spark.checkpoint.dir``), and read back for
-every job that needs them.  That mirrors how the layers are separate tables in
-production, keeps the JSON parse to a single pass, and cuts the lineage so a
-lost executor only recomputes from the written table.
+every job that needs them.  Each is one write partitioned by outcome: the
+message log becomes bronze rows and decode rejects, bronze becomes silver rows,
+enrichment dead letters and rows filtered out.  That mirrors how the layers are
+separate tables in production, parses each JSON text once per layer, and cuts
+the lineage so a lost executor only recomputes from the written table.
 """
 
 from __future__ import annotations
