@@ -50,11 +50,13 @@ def test_timestamp_rules(spark):
 def test_reject_reasons(spark):
     # Made-up broken messages: each is rejected for one reason.
     values = [None, b"\xff\xfe{}", b"{bad", b"", b'{"amount": NaN}', b'{"a": 1, "a": 2}', b'{"a": 1} x',
-              b"[1]", b"7", b"null", b'"text"', payload()]
+              b"[1]", b"7", b"null", b'"text"', payload(), b'{"a": 1}{"b": 2}', b'{"a": 1} \n {}',
+              b'{"a": "}{"}']
     parsed = ingest.parse_messages(messages(spark, values))
     got = [r["reject_reason"] for r in parsed.orderBy("msg_offset").collect()]
     assert got == ["NULL_VALUE", "INVALID_UTF8", "INVALID_JSON", "INVALID_JSON", "INVALID_JSON", "INVALID_JSON",
-                   "INVALID_JSON", "NOT_OBJECT", "NOT_OBJECT", "NOT_OBJECT", "NOT_OBJECT", None]
+                   "INVALID_JSON", "NOT_OBJECT", "NOT_OBJECT", "NOT_OBJECT", "NOT_OBJECT", None,
+                   "INVALID_JSON", "INVALID_JSON", None]
 
 
 def test_dead_letters_keep_bytes_and_untypeable_rows(spark):

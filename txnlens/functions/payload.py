@@ -46,7 +46,10 @@ def decode_status(value: Column, text: Column, parsed: Column) -> Column:
     ``value`` is the raw binary, ``text`` the same bytes as a string and ``parsed``
     the result of :func:`parse_json_text` on ``text``.  The parser stops after the
     first complete value, so an object followed by more text is caught by
-    requiring the text to end with the closing brace.
+    requiring the text to end with the closing brace, and a second object right
+    after the first (a ``}`` then a ``{``, which a single object has only inside
+    strings) by checking that the text wrapped in brackets is a one-element array.
+    That second parse runs only for the rare texts containing such a pair.
     """
     tail = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1))
     return (
@@ -55,6 +58,9 @@ def decode_status(value: Column, text: Column, parsed: Column) -> Column:
         .when(parsed.isNull(), F.lit(INVALID_JSON))
         .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(tail != F.lit("}"), F.lit(INVALID_JSON))
+        .when(text.rlike(r"\}\s*\{")
+              & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) != 1, F.lit(True)),
+              F.lit(INVALID_JSON))
     )
 
 
