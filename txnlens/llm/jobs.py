@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm import language, mixing, packing, simhash
+from txnlens.llm import language, lines, mixing, packing, paragraphs, quality, simhash, substrings, vectors, warc
 from txnlens.llm.text import written
 from txnlens.sources.tables import read_table
 
@@ -42,3 +42,36 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack(read_table(spark, root, "documents"), tokenizer_file())
+
+
+def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lines.remove_lines(docs, lines.repeated_lines(docs))
+
+
+def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """The paragraphs that repeat an earlier one, with the one that stays."""
+    return paragraphs.repeated_paragraphs(read_table(spark, root, "documents"))
+
+
+def repeated_substrings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without strings of 50 bytes that a smaller doc_id has."""
+    return substrings.digest(substrings.remove_repeats(read_table(spark, root, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept for training."""
+    return quality.judge(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and read every record back."""
+    records = warc.read(warc.write(read_table(spark, root, "pages")))
+    return records.select("page_id", "payload_bytes", F.coalesce(F.sha2("payload", 256), "payload_digest")
+                          .alias("payload_digest"), "record_type", "refers_to", "url")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of the same label that point almost the same way."""
+    return vectors.near_duplicates(read_table(spark, root, "embeddings"))

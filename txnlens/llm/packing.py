@@ -23,7 +23,7 @@ from txnlens.llm.text import IS_SPACE, slices, utf8, written
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 UNIT = 8
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 RANK_ROWS = 100_000
 CACHED_WORDS = 500_000
 
@@ -147,7 +147,8 @@ def best_pattern(value: np.ndarray, width: np.ndarray, capacity: int) -> tuple[f
 def patterns(demand: dict[int, int], capacity: int, tolerance: float = TOLERANCE) -> list[tuple[dict[int, int], int]]:
     """Patterns ``({class: pieces}, sequences)`` that hold ``demand`` pieces of each class.
 
-    The linear programme is solved to within ``tolerance`` of its optimum.  Its solution is
+    The linear programme is solved until no pattern improves it or its value is within
+    ``tolerance`` of the fewest sequences possible.  Its solution is
     rounded down; the few pieces left over are placed first fit, longest first.
     """
     width = np.array(sorted(demand))
@@ -155,7 +156,8 @@ def patterns(demand: dict[int, int], capacity: int, tolerance: float = TOLERANCE
     basis = np.diag(capacity // width).astype(float)
     inverse = np.diag(1 / np.diag(basis)) if len(width) else np.zeros((0, 0))
     amount = inverse @ need
-    while len(width):
+    least = need @ width / capacity  # no solution needs fewer sequences than full ones would
+    while amount.sum() > (1 + tolerance) * least:
         price = inverse.sum(axis=0)
         value, pattern = best_pattern(np.maximum(price, 0), width, capacity)
         if value <= 1 + tolerance:

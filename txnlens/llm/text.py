@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnlens.sources import storage
 
@@ -64,3 +65,41 @@ def word_counts(column: pa.Array) -> np.ndarray:
     heads = offsets[:-1][np.diff(offsets) > 0]
     first[heads] = inside[heads]
     return np.diff(np.searchsorted(np.flatnonzero(first), offsets))
+
+# Hashes of byte spans: sum of value(byte) * BASE**position modulo 2**64, shifted to position 0.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BYTE_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
+
+
+class SpanHash:
+    """64-bit hashes of any spans of a byte buffer, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        if len(_powers[0]) <= len(data):
+            n = 2 * len(data) + 1
+            for k, base in enumerate((BASE, BASE_INVERSE)):
+                steps = np.full(n, base)
+                steps[0] = 1
+                _powers[k] = np.cumprod(steps, dtype=np.uint64)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUE[data] * _powers[0][:len(data)], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * _powers[1][:len(self.sums)][start]
+
+
+def small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small; otherwise Spark joins by shuffle.
+
+    Spares a shuffle of whole texts when what is joined to them is a few megabytes.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= max_bytes else table
