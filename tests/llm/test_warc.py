@@ -27,6 +27,6 @@ def test_round_trip(spark, monkeypatch):
     archives = [r[0] for r in index.select("archive").distinct().collect()]
     assert len(archives) > 3
     store, path = warc.open_store(archives[0])
-    whole = zstandard.ZstdDecompressor().stream_reader(store.open_input_stream(path), read_across_frames=True).read()
+    whole = zstandard.ZstdDecompressor().stream_reader(store.open_input_stream(path, compression=None), read_across_frames=True).read()
     assert whole.startswith(b"WARC/1.1\r\n")
     assert warc.read(warc.write(spark.createDataFrame([], SCHEMA))).count() == 0

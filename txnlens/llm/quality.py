@@ -26,10 +26,10 @@ CUTOFF = 23.51      # exceeded by one in ten thousand rows of normal data in fou
 # Transformed statistics and the least standard deviation that each is given, so that a
 # statistic which is constant in most documents doesn't reject small deviations.
 FEATURES = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.12),
-    "symbols": (F.asin(F.sqrt(F.col("n_symbols") / F.col("word_chars"))), 0.10),
-    "repeated_lines": (F.asin(F.sqrt(F.col("n_dup_lines") / F.col("n_lines"))), 0.15),
-    "repeated_words": (F.asin(F.sqrt(F.col("n_repeat_words") / F.col("n_words"))), 0.12),
+    "word_length": ("ln(word_chars / n_words)", 0.12),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.10),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.15),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.12),
 }
 NAMES = list(FEATURES)
 PAIRS = [(a, b) for i, a in enumerate(NAMES) for b in NAMES[:i + 1]]
@@ -117,7 +117,7 @@ def judge(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = written(statistics(docs).withColumn("base_failed", failed).withColumns(
-        {a: F.when(~F.col("base_failed"), x) for a, (x, _) in FEATURES.items()}), "quality-statistics")
+        {a: F.when(~F.col("base_failed"), F.expr(x)) for a, (x, _) in FEATURES.items()}), "quality-statistics")
     measured = _join(rows, bulk_estimates(rows.where("not base_failed"), steps))
     return measured.withColumn("distance", F.when(~F.col("base_failed"), _distance())).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

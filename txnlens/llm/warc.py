@@ -74,7 +74,7 @@ class Archive:
         self.uri = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         store, path = open_store(self.uri)
         store.create_dir(path.rpartition("/")[0], recursive=True)
-        self.file, self.frames, self.bytes = store.open_output_stream(path), [], 0
+        self.file, self.frames, self.bytes = store.open_output_stream(path, compression=None), [], 0
 
     def add(self, data: bytes) -> int:
         packed = zstandard.ZstdCompressor(level=3).compress(data)
