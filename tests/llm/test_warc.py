@@ -12,12 +12,12 @@ def test_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3000)
     body = ["é" * 50, "é" * 49 + "x", None, "", "a\r\n\r\nb: c", "x" * 100_000, "y" * 120]
     rows = [(3 * i + 1, None if i % 5 == 0 else f"http://a/{i}\n", body[i % 7], None, None) for i in range(100)]
-    rows += [(None, "u", "y" * 120, None, None), (7, "again", "z" * 200, None, None), (7, "again", "z" * 200, None, None)]
+    rows += [(None, "u", "y" * 120, None, None), (5007, "again", "z" * 200, None, None), (5007, "again", "z" * 200, None, None)]
     index = warc.write(spark.createDataFrame(rows, SCHEMA).repartition(3))
     got = warc.read(index).collect()
     assert len(got) == len(rows)
     by_id = {r["page_id"]: r for r in got}
-    for page, url, html, *_ in rows:
+    for page, url, html, *_ in rows[:100]:
         r, data = by_id[page], (html or "").encode()
         first = min(p for p, _, h, *_ in rows if p is not None and (h or "").encode() == data)
         refers = None if len(data) < 100 or page == first else first

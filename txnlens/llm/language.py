@@ -25,7 +25,7 @@ DEPTH = 3
 TEXT_START = 10  # the context before a text's first byte: line feeds
 UNKNOWN = "und"
 TRAIN_TEXTS = 2000
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 @dataclass
@@ -187,12 +187,13 @@ def identify(docs: DataFrame, model: Model, keep: Sequence[str] | None = None) -
                                   T.StructField("bits_per_byte", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f.name for f in kept]
+    source = "text" if "text" in names else "_text"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         labels = np.array([*model.languages, UNKNOWN], object)
-        for batch in slices(batches, "_text"):
-            data, offsets = utf8(batch.column("_text"))
+        for batch in slices(batches, source):
+            data, offsets = utf8(batch.column(source))
             letters = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
             best, score, rate = np.full(len(letters), -1), np.zeros(len(letters)), np.zeros(len(letters))
             if model.languages:
@@ -206,5 +207,5 @@ def identify(docs: DataFrame, model: Model, keep: Sequence[str] | None = None) -
                                   names + added)
 
     text = F.col("text").cast("string")
-    return docs.select(*names, text.alias("_text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters")) \
+    return docs.select(*names, *([] if source in names else [text.alias(source)]), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters")) \
         .mapInArrow(run, schema)

@@ -21,20 +21,8 @@ from txnlens.llm import links, passages
 from txnlens.llm.passages import SIMILARITY
 from txnlens.llm.text import slices, small, written
 
-RARITY_BITS = 16
-
-
-def token_counts(docs: DataFrame) -> np.ndarray:
-    """How often tokens occur in the whole corpus, counted in a table of fixed size by their hash."""
-    cells, parts = 1 << RARITY_BITS, 64
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
-        for batch in slices(batches):
-            tokens = passages.passages(batch.column("text")).tokens
-            total += np.bincount((tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=cells)
-        yield pa.record_batch([pa.array(range(parts)), pa.array([x.tobytes() for x in total.reshape(parts, -1)])],
-                              ["part", "counts"])
+def token_rarity(counts: DataFrame) -> np.ndarray:
+    """Magnitude of each token count of the whole corpus, from the parts that ``places`` stored."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -44,45 +32,43 @@ def token_counts(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
                               ["part", "counts"])
 
-    schema, out = "part long, counts binary", np.zeros((parts, cells // parts), np.int64)
-    for r in passages.texts(docs).mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+    out = np.zeros((passages.COUNT_PARTS, (1 << passages.TOKEN_BITS) // passages.COUNT_PARTS), np.int64)
+    for r in counts.repartition("part").mapInArrow(add, "part long, counts binary").collect():
         out[r["part"]] = np.frombuffer(r["counts"], np.int64)
-    return out.ravel()
+    return np.minimum(8 * np.log2(1 + out.ravel()), 65_535).astype(np.uint16)
 
 
-def prefix_index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``(key, class, size, position)``: the rarest tokens of each distinct line."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def prefix_index(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """``(key, class, place)``: the rarest tokens of each distinct line.
+
+    ``place`` holds the line's number of tokens times 2**32 plus the token's position.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             p = passages.passages(batch.column("text"))
-            size = np.diff(p.offsets)
-            _, once = np.unique(p.klass, return_index=True)
-            chosen = np.zeros(len(size), bool)
-            chosen[once] = True
-            number = np.repeat(np.arange(len(size)), size)
-            keep = chosen[number]
-            number, tokens = number[keep], p.tokens[keep]
-            rarity = shared.value[(tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
-            order = np.lexsort((tokens, rarity, number))
-            number, tokens = number[order], tokens[order]
-            position = np.arange(len(number)) - np.searchsorted(number, number)
-            n = size[number]
-            front = position < n - np.ceil(SIMILARITY * n - 1e-9) + 1
+            klass, once = np.unique(p.klass, return_index=True)
+            tokens, bounds = p.sets(once, shared.value)
+            size = np.diff(bounds)
+            front = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+            front = np.minimum(front, size)
+            position = np.arange(front.sum()) - np.repeat(np.cumsum(front) - front, front)
             yield pa.record_batch(
-                [pa.array(tokens[front].view(np.int64)), pa.array(p.klass[number[front]].view(np.int64)),
-                 pa.array(n[front].astype(np.int32)), pa.array(position[front].astype(np.int32))],
-                ["key", "class", "size", "position"])
+                [pa.array(tokens[np.repeat(bounds[:-1], front) + position].view(np.int64)),
+                 pa.array(np.repeat(klass, front).view(np.int64)), pa.array(np.repeat(size << 32, front) + position)],
+                ["key", "class", "place"])
 
-    return passages.texts(docs).mapInArrow(run, "key long, class long, size int, position int")
+    return passages.texts(docs).mapInArrow(run, "key long, class long, place long")
 
 
 def _possible(cols: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Length and position filter: can lines that share this token overlap enough?"""
-    a, b = cols["size"][i].astype(np.int64), cols["size"][j].astype(np.int64)
-    most = 1 + np.minimum(a - cols["position"][i], b - cols["position"][j]) - 1 \
-        + np.minimum(cols["position"][i], cols["position"][j])
+    """Length and position filter: can lines overlap enough if this is their first shared token?
+
+    A similar pair passes at its first shared token, so it may fail at others.
+    """
+    (a, b), (x, y) = (cols["place"][i] >> 32, cols["place"][j] >> 32), (cols["place"][k] & 0xFFFFFFFF for k in (i, j))
+    most = np.minimum(a - x, b - y)
     return (np.minimum(a, b) >= SIMILARITY * np.maximum(a, b) - 1e-9) & \
         (most >= SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9)
 
@@ -118,8 +104,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines without a word stay.  Rows with the same doc_id count as the same place, so equal lines
     at the same number of such rows don't remove each other.
     """
-    places = written(passages.places(docs), "line-places")
-    index = prefix_index(docs, token_counts(docs))
+    places, counts = passages.places(docs, "line-places")
+    index = prefix_index(docs, token_rarity(counts))
     groups = written(passages.candidate_groups(index, "line-candidates", _possible), "line-groups")
     similar = passages.check_groups(groups, passages.shingle_sets(docs, groups), earlier_match, "line-matches") \
         .select(F.col("a").alias("class")).distinct().withColumn("later", F.lit(True))

@@ -25,7 +25,7 @@ END_ID = 1
 UNIT = 8
 TOLERANCE = 1e-3
 RANK_ROWS = 100_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -49,7 +49,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
@@ -64,10 +64,10 @@ class WordTokenizer:
         plain = [w for w in words if w not in self.known and w.isascii() and w.isalpha()]
         model = self.tokenizer.model
         for w in plain:
-            self.known[w] = np.array([t.id for t in model.tokenize(w)], np.uint32)
+            self.known[w] = np.array([t.id for t in model.tokenize(w)], np.uint32).tobytes()
         other = [w for w in words if w not in self.known]
         for w, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, np.uint32)
+            self.known[w] = np.array(e.ids, np.uint32).tobytes()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and the n + 1 offsets of the texts."""
@@ -85,12 +85,12 @@ class WordTokenizer:
         words = pieces.dictionary.to_pylist()
         self._learn(words)
         ids = [self.known[w] for w in words]
-        length = np.array([len(x) for x in ids])
+        length = np.array([len(x) for x in ids]) // 4
         first = np.cumsum(length) - length
         piece = pieces.indices.to_numpy()
         length_at = length[piece]
         end_at = np.cumsum(length_at)
-        flat = np.concatenate(ids)[np.repeat(first[piece] - end_at + length_at, length_at) + np.arange(end_at[-1])]
+        flat = np.frombuffer(b"".join(ids), np.uint32)[np.repeat(first[piece] - end_at + length_at, length_at) + np.arange(end_at[-1])]
         return flat, np.concatenate([[0], end_at])[np.searchsorted(bounds, offsets)]
 
 
@@ -104,7 +104,7 @@ def cut(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TO
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.load(tokenizer_path)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             flat, offsets = tokenizer.encode(batch.column("text"))
             flat = np.insert(flat, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))

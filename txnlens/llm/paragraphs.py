@@ -57,7 +57,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     ``kept_*`` tell the earliest paragraph of its group, by doc_id (null last) and line number.
     Rows with the same doc_id count as the same place.  A text without a word has no paragraph.
     """
-    places = written(passages.places(docs), "paragraph-places")
+    places, _ = passages.places(docs, "paragraph-places")
     groups = written(passages.candidate_groups(band_index(docs), "paragraph-candidates",
                                                lambda cols, i, j: np.ones(len(i), bool)), "paragraph-groups")
     found = passages.check_groups(groups, passages.shingle_sets(docs, groups), links.forest, "paragraph-links")

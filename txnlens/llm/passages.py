@@ -1,8 +1,8 @@
 """Shared parts of line and paragraph de-duplication: shingle sets, candidate groups, exact checks.
 
 A passage is one line of a text that has a word.  Its tokens are the hashes of its distinct
-five-word shingles; a passage of fewer words is one shingle.  Passages with the same set of
-shingles are one class, named by a hash of the set.
+five-word shingles; a passage of fewer words is one shingle.  Passages with the same words in
+the same order are one class, named by a hash.
 """
 
 from __future__ import annotations
@@ -22,19 +22,40 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 GROUP_LIMIT = 5000
 FILTER_BITS = 24
+TOKEN_BITS = 16
+TOKEN_SHIFT = np.uint64(64 - TOKEN_BITS)
+COUNT_PARTS = 64
 WORD_FACTORS = np.random.default_rng(11).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
 class Passages:
-    """The passages of some texts and their shingle sets, one after another."""
+    """The passages of some texts and their shingles, one after another."""
 
     row: np.ndarray      # which text
     line: np.ndarray     # number of the line in its text, from 0
     words: np.ndarray
     offsets: np.ndarray  # n + 1 bounds in ``tokens``
-    tokens: np.ndarray   # shingle hashes, ascending and distinct within each passage
-    klass: np.ndarray    # hash of the set
+    tokens: np.ndarray   # shingle hashes in the order of the text, repeats included
+    klass: np.ndarray    # hash of the words
+
+    def sets(self, chosen: np.ndarray, rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct tokens of the chosen passages and their n + 1 bounds.
+
+        They ascend within each passage, by ``rarity`` (a small number for each leading part of a
+        token) first if that is given.
+        """
+        size = np.diff(self.offsets)[chosen]
+        number = np.repeat(np.arange(len(chosen)), size)
+        tokens = self.tokens[np.repeat(self.offsets[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        order = np.argsort(tokens, kind="stable")
+        if rarity is not None:
+            order = order[np.argsort(rarity[(tokens >> TOKEN_SHIFT).astype(np.int64)[order]], kind="stable")]
+        order = order[np.argsort(number[order].astype(np.int32), kind="stable")]
+        tokens, number = tokens[order], number[order]
+        new = np.ones(len(tokens), bool)
+        new[1:] = (tokens[1:] != tokens[:-1]) | (number[1:] != number[:-1])
+        return tokens[new], np.searchsorted(number[new], np.arange(len(chosen) + 1))
 
 
 def passages(column: pa.Array) -> Passages:
@@ -64,31 +85,38 @@ def passages(column: pa.Array) -> Passages:
     number = np.repeat(np.arange(len(head)), count)
     position = np.arange(len(word)) - head[number]
     real = position < np.maximum(count - SHINGLE_WORDS + 1, 1)[number]
-    tokens, number = mixed(shingle[real]), number[real]
-    order = np.lexsort((tokens, number))
-    tokens, number = tokens[order], number[order]
-    new = np.ones(len(tokens), bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (number[1:] != number[:-1])
-    tokens, number = tokens[new], number[new]
-    bounds = np.searchsorted(number, np.arange(len(head) + 1))
-    klass = mixed(np.add.reduceat(mixed(tokens + np.uint64(1)), bounds[:-1])) if len(head) else tokens
-    return Passages(text[head], line[head], count, bounds, tokens, klass)
+    bounds = np.searchsorted(number[real], np.arange(len(head) + 1))
+    klass = mixed(np.add.reduceat(mixed(word + position.astype(np.uint64)), head)) if len(head) else word
+    return Passages(text[head], line[head], count, bounds, mixed(shingle[real]), klass)
 
 
 def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def places(docs: DataFrame) -> DataFrame:
-    """``(class, doc_id, line, words)`` of every passage."""
+def places(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Where passages are, and how often tokens occur, from one pass over the texts.
+
+    Returns the stored tables ``(class, doc_id, line, words)`` and ``(part, counts)``.  Tokens are
+    counted by their leading 16 bits, so the counts have a fixed size; they come in 64 parts,
+    several for each part.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << TOKEN_BITS, np.int64)
+        names = ["class", "doc_id", "line", "words", "counts"]
         for batch in slices(batches):
             p = passages(batch.column("text"))
+            total += np.bincount((p.tokens >> TOKEN_SHIFT).astype(np.int64), minlength=len(total))
             yield pa.record_batch([pa.array(p.klass.view(np.int64)), batch.column("doc_id").take(pa.array(p.row)),
-                                   pa.array(p.line), pa.array(p.words)], ["class", "doc_id", "line", "words"])
+                                   pa.array(p.line), pa.array(p.words), pa.nulls(len(p.row), pa.binary())], names)
+        none = pa.nulls(COUNT_PARTS, pa.int64())
+        yield pa.record_batch([none, none, pa.array(range(COUNT_PARTS)), none, pa.array(
+            [x.tobytes() for x in total.reshape(COUNT_PARTS, -1)])], names)
 
-    return texts(docs).mapInArrow(run, "class long, doc_id long, line long, words long")
+    both = written(texts(docs).mapInArrow(run, "class long, doc_id long, line long, words long, counts binary"), name)
+    return both.where("counts is null").drop("counts"), both.where("counts is not null").select(
+        F.col("line").alias("part"), "counts")
 
 
 def candidate_groups(index: DataFrame, name: str,
@@ -190,9 +218,10 @@ def shingle_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
             at = at[order := np.lexsort((p.line[at], number))]
             _, first = np.unique(p.klass[at], return_index=True)
             at, doc = at[first], doc.take(pa.array(order[first]))
+            tokens, bounds = p.sets(at)
             yield pa.record_batch(
                 [pa.array(p.klass[at].view(np.int64)), doc, pa.array(p.line[at]),
-                 pa.array([p.tokens[a:b].tobytes() for a, b in zip(p.offsets[at], p.offsets[at + 1])], pa.binary())],
+                 pa.array([tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
                 ["class", "doc_id", "line", "tokens"])
 
     found = texts(docs).mapInArrow(run, "class long, doc_id long, line long, tokens binary")

@@ -6,6 +6,7 @@ A word is a maximal run of characters other than the six ASCII white-space chara
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,8 +34,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a text column holds about ``max_bytes`` (or one row) each."""
+           max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a text column holds about ``max_bytes`` (or one row) each.
+
+    At the end of a partition, memory that is free goes back to the system: Python workers live on
+    and share their executor's limit with the JVM.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -43,6 +48,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]])
         for a, b in zip(starts[:-1], starts[1:]):
             yield batch.slice(int(a), int(b - a))
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim is not None:
+        trim(0)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +93,7 @@ class SpanHash:
 
     def __init__(self, data: np.ndarray):
         if len(_powers[0]) <= len(data):
-            n = 2 * len(data) + 1
+            n = len(data) + (len(data) >> 2) + 1
             for k, base in enumerate((BASE, BASE_INVERSE)):
                 steps = np.full(n, base)
                 steps[0] = 1
