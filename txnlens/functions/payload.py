@@ -32,35 +32,37 @@ STRING_FIELDS = (
 )
 REQUIRED_FIELDS = ("transaction_id", "user_id", "amount", "timestamp")
 
+# Decimal numbers only: no NaN, Infinity, hexadecimal digits or type suffixes.
+_NUMERIC_TEXT = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def parse_json_text(text: Column) -> Column:
-    """``variant`` of JSON text; null for malformed JSON, NaN/Infinity or repeated names."""
-    return F.try_parse_json(text)
+def parsed_once(text: Column, name: str) -> Column:
+    """A generator of one row with ``name``: the ``variant`` of a text that is exactly one JSON value.
+
+    Null for malformed JSON, NaN/Infinity, repeated names, or more text before or after the value.
+    The parser stops after the first complete value, so the text is parsed as the first element
+    of an array that ends with the text's own hash: only a single value leaves the hash second
+    and last.  Being a generator, it is evaluated once per row whatever reads the result.
+    """
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.inline(F.transform(F.array(wrapped), lambda v: F.struct(F.when(
+        (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.variant_get(v, "$[2]", "variant").isNull(),
+        F.variant_get(v, "$[0]", "variant")).alias(name))))
 
 
 def decode_status(value: Column, text: Column, parsed: Column) -> Column:
     """Null for an accepted message, else the reason it is rejected.
 
-    ``value`` is the raw binary, ``text`` the same bytes as a string and ``parsed``
-    the result of :func:`parse_json_text` on ``text``.  The parser stops after the
-    first complete value, so an object followed by more text is caught by
-    requiring the text to end with the closing brace, and a second object right
-    after the first (a ``}`` then a ``{``, which a single object has only inside
-    strings) by checking that the text wrapped in brackets is a one-element array.
-    That second parse runs only for the rare texts containing such a pair.
+    ``value`` is the raw binary, ``text`` the same bytes as a string and ``parsed`` the result
+    of :func:`parsed_once` on ``text``.
     """
-    tail = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1))
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
         .when(parsed.isNull(), F.lit(INVALID_JSON))
         .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(NOT_OBJECT))
-        .when(tail != F.lit("}"), F.lit(INVALID_JSON))
-        .when(text.rlike(r"\}\s*\{")
-              & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) != 1, F.lit(True)),
-              F.lit(INVALID_JSON))
     )
 
 
@@ -103,7 +105,8 @@ def amount_number(payload: Column) -> Column:
     """The amount as double when it is a JSON number or numeric text, else null."""
     kind = member_kind(payload, "amount")
     as_double = F.try_variant_get(payload, "$.amount", "double")
-    return F.when(is_number(kind) | (kind == F.lit("STRING")), as_double)
+    numeric = (kind == F.lit("STRING")) & text_member(payload, "amount").rlike(_NUMERIC_TEXT)
+    return F.when(is_number(kind) | numeric, as_double)
 
 
 def timestamp_text(payload: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 date, optionally followed by 'T' or a space and hh:mm, hh:mm:ss or
 # hh:mm:ss.f with 1-6 fraction digits.  No zone designator or offset.
-ISO_NAIVE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+ISO_NAIVE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 
 _EPOCH = "1970-01-01 00:00:00"
 

@@ -30,7 +30,8 @@ def feature_correlations(silver: DataFrame, features: Sequence[str] = FEATURES)
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
         r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-        aggs.append(r.alias(f"p{i}"))
+        varies = (F.max(xa) > F.min(xa)) & (F.max(xb) > F.min(xb))
+        aggs.append(F.when(varies, r).alias(f"p{i}"))
     wide = fx.agg(*aggs)
     stacked = F.stack(F.lit(len(pairs)), *[x for i, (a, b) in enumerate(pairs)
                                           for x in (F.lit(a), F.lit(b), F.col(f"p{i}"))])

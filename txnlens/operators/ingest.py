@@ -30,8 +30,8 @@ BRONZE_COLUMNS = (
 
 
 def with_parsed(df: DataFrame, text: Column, name: str = "payload") -> DataFrame:
-    """Add ``name`` = ``try_parse_json(text)``, evaluated once per row."""
-    return df.select("*", F.inline(F.array(F.struct(P.parse_json_text(text).alias(name)))))
+    """Add ``name`` = the text parsed as one JSON value, evaluated once per row."""
+    return df.select("*", P.parsed_once(text, name))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

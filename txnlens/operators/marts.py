@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from txnlens.functions import rules as R
 from txnlens.functions.times import as_of_time, ntz
+from txnlens.operators.skew import MAX_BROADCAST_KEYS
+from txnlens.sources import storage
 
 DAILY_COLUMNS = (
     "summary_date", "total_transactions", "fraud_transactions", "fraud_rate", "total_amount",
@@ -147,16 +149,23 @@ def stamp(df: DataFrame, column: str, as_of=None) -> DataFrame:
     return df.withColumn(column, ntz(as_of_time(as_of)))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table
+
+
 def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Enriched rows with their day's fraud rate and their location's risk level; no personal data.
 
-    Both gold tables hold one row per key (a date, a location), so they are far
-    smaller than the enriched table; Catalyst broadcasts them when their
-    estimated size is under the broadcast threshold and shuffles otherwise.
+    A location saved several times counts with its latest row.  Both gold tables are computed
+    first and counted: up to ``MAX_BROADCAST_KEYS`` rows are broadcast, so the enriched table isn't
+    shuffled; more are joined by a shuffle.
     """
+    order = [F.col(c) for c in ("last_updated", "risk_level") if c in locations.columns]
+    locations = locations.groupBy("location").agg(F.max_by("risk_level", F.struct(*order)).alias("risk_level"))
     d = daily.select(F.col("summary_date").alias("_d"), F.col("fraud_rate").alias("daily_fraud_rate"))
     loc = locations.filter(F.col("location").isNotNull()).select(
         F.col("location").alias("_l"), F.col("risk_level").alias("location_risk_trend"))
+    d, loc = (_small(storage.checkpoint(x)) for x in (d, loc))
     out = (silver.join(d, F.to_date(silver["timestamp"]) == d["_d"], "left")
            .join(loc, silver["location"] == loc["_l"], "left"))
     return out.select(

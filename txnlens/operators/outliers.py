@@ -39,11 +39,13 @@ def user_zscores(silver: DataFrame, as_of=None, days: int = LOOKBACK_DAYS,
     rows = recent(silver, as_of, days).select(
         *[c for c in SCORE_COLUMNS if c != "z_score"], F.log1p(F.col("amount").cast("double")).alias("_x"))
     stats = (rows.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.stddev_samp("_x").alias("_sd")))
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.stddev_samp("_x").alias("_sd"),
+                  # Merged deviations of equal amounts needn't be exactly zero; the range is.
+                  (F.max("_x") > F.min("_x")).alias("_spread")))
     joined = skew.join_key_stats(rows, stats, "user_id", max_broadcast_keys)
     raw = F.try_divide(F.col("_x") - F.col("_mean"), F.col("_sd"))
     finite = raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
-    ok = (F.col("_n") > 1) & (F.col("_sd") > 0) & finite
+    ok = (F.col("_n") > 1) & F.col("_spread") & (F.col("_sd") > 0) & finite
     z = F.when(F.coalesce(ok, F.lit(False)), raw).otherwise(F.lit(0.0))
     return joined.select(*[c for c in SCORE_COLUMNS if c != "z_score"], z.alias("z_score"))
 

@@ -157,7 +157,7 @@ def _card_digits(card: Column) -> Column:
 def valid_card(card: Column) -> Column:
     """12-19 digits after removing spaces and dashes, passing the Luhn check."""
     digits = _card_digits(card)
-    return F.coalesce(digits.rlike(r"^[0-9]{12,19}$") & F.call_function("luhn_check", digits), F.lit(False))
+    return F.coalesce(digits.rlike(r"^[0-9]{12,19}\z") & F.call_function("luhn_check", digits), F.lit(False))
 
 
 def quality_expectations(bronze: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.sources import storage
+
 # Broadcast a per-key table up to this many keys (about 20 MB for short keys and a few numbers).
 MAX_BROADCAST_KEYS = 250_000
 # In the shuffled path, a key with more than this share of all rows counts as heavy.
@@ -25,6 +27,7 @@ def join_key_stats(rows: DataFrame, stats: DataFrame, key: str,
 
     Rows with a null key get null statistics without entering any join.
     """
+    stats = storage.checkpoint(stats)  # counted here and read again by the joins
     keyed = rows.filter(F.col(key).isNotNull())
     unkeyed = rows.filter(F.col(key).isNull())
     stat_cols = [c for c in stats.columns if c != key]

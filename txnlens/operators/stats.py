@@ -83,7 +83,9 @@ def _ranked_quantiles(counts: DataFrame, qs: Sequence[float], by: list) -> dict:
     off_df = spark.createDataFrame([k + (v,) for k, v in offsets.items()], f"_pid int{group_fields}, _off long")
     w = Window.partitionBy("_pid", *by).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_end", F.sum("_c").over(w))
-    joined = local.join(F.broadcast(off_df), on=["_pid"] + by, how="inner")
+    off_df = off_df.withColumnsRenamed({c: f"_off_{c}" for c in ["_pid", *by]})
+    same = [local[c].eqNullSafe(F.col(f"_off_{c}")) for c in ["_pid", *by]]  # a group may be null
+    joined = local.join(F.broadcast(off_df), same, "inner").drop(*[f"_off_{c}" for c in ["_pid", *by]])
     joined = joined.withColumn("_end", F.col("_end") + F.col("_off")).withColumn("_start", F.col("_end") - F.col("_c"))
     # Keep only rows whose rank range holds one of the target ranks.
     pick = None

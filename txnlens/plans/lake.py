@@ -1,6 +1,6 @@
 """The layered tables of one input folder: messages -> bronze -> silver.
 
-Bronze and silver are written once per session, input folder and as-of
+Bronze and silver are written once per session, state of the input and as-of
 time, into the shared work folder (``spark.checkpoint.dir``), and read back for
 every job that needs them.  Each is one write partitioned by outcome: the
 message log becomes bronze rows and decode rejects, bronze becomes silver rows,
@@ -50,7 +50,8 @@ class Lake:
 
     # --- layers ---------------------------------------------------------------------------
     def _materialized_path(self, name: str, build, partition_by: str | None = None) -> str:
-        key = (self.spark.sparkContext.applicationId, self.root, self.as_of.isoformat(), name)
+        key = (self.spark.sparkContext.applicationId, self.root, self.as_of.isoformat(), name,
+               tables.table_state(self.spark, self.root, tables.MESSAGES))
         with _lock:
             path = _built.get(key)
             if path is None:

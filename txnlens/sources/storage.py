@@ -16,6 +16,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="txnlens-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
@@ -57,12 +60,20 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     return snap
 
 
+def read_json_if_any(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The JSON files below ``path``, or None if the path doesn't exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the most recently committed snapshot, or None for a table never written."""
-    try:
-        commits = spark.read.schema("snapshot string, committed_at string").json(
-            f"{table_dir.rstrip('/')}/_commits")
-    except Exception:  # a table that has no commit folder yet
+    commits = read_json_if_any(spark, "snapshot string, committed_at string", f"{table_dir.rstrip('/')}/_commits")
+    if commits is None:
         return None
     row = commits.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).select("snapshot").first()
     return None if row is None else row[0]

@@ -32,6 +32,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> tuple[int, int, int]:
+    """Files, bytes and time of change of a table; differs once rows have been added or replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return 0, 0, 0
+    content = store.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), store.getFileStatus(path).getModificationTime()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core when a table arrives in fewer splits than the cluster has slots.
 

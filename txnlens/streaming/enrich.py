@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators import enrich
+from txnlens.sources import storage
 from txnlens.streaming.ingest import BRONZE
 
 DEDUPE_WINDOW_SECONDS = 3600
@@ -39,9 +40,8 @@ def stream_silver(bronze_stream: DataFrame, sink: str, checkpoint: str, availabl
 
 def _watermark(spark: SparkSession, marks_dir: str, batch_id: int, window_seconds: int):
     """Latest first-arrival time seen by earlier batches, less the window; None before any."""
-    try:
-        marks = spark.read.schema("max_time timestamp_ntz, batch_id long").json(marks_dir)
-    except Exception:  # no batch has finished yet
+    marks = storage.read_json_if_any(spark, "max_time timestamp_ntz, batch_id long", marks_dir)
+    if marks is None:  # no batch has finished yet
         return None
     row = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()
     if row is None or row[0] is None:
