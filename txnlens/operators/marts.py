@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.functions import rules as R
@@ -172,3 +172,24 @@ def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -
         "source_partition", "source_offset", "transaction_id", "amount", "location", "timestamp",
         "is_fraud", "risk_score", "location_risk_level", "hour_of_day", "day_of_week",
         "daily_fraud_rate", "location_risk_trend")
+
+
+def fraud_spikes(silver: DataFrame, as_of=None, days: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Hours whose fraud rate lies far above that of the hours with traffic in the days before.
+
+    The window runs over one row per hour, not over transactions, so it stays small.
+    """
+    hours = (silver.where(F.col("timestamp") <= ntz(as_of_time(as_of)))
+             .groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("total_transactions"), F.count_if("is_fraud").alias("fraud_transactions"))
+             .withColumn("fraud_rate", 100.0 * F.col("fraud_transactions") / F.col("total_transactions"))
+             .withColumn("_hour", F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("hour_start"))))
+    before = Window.orderBy("_hour").rangeBetween(-24 * days, -1)
+    rate = F.col("fraud_rate")
+    varies = F.max(rate).over(before) > F.min(rate).over(before)
+    baseline = hours.withColumns({
+        "baseline_rate": F.avg(rate).over(before),
+        "baseline_stddev": F.when(F.count(rate).over(before) > 1, F.when(varies, F.stddev_samp(rate).over(before)).otherwise(0.0)),
+        "_varies": varies})
+    spike = F.col("_varies") & (rate > F.col("baseline_rate") + deviations * F.col("baseline_stddev"))
+    return baseline.withColumn("is_spike", F.coalesce(spike, F.lit(False))).drop("_hour", "_varies")

@@ -27,7 +27,6 @@ def join_key_stats(rows: DataFrame, stats: DataFrame, key: str,
 
     Rows with a null key get null statistics without entering any join.
     """
-    stats = storage.checkpoint(stats)  # counted here and read again by the joins
     keyed = rows.filter(F.col(key).isNotNull())
     unkeyed = rows.filter(F.col(key).isNull())
     stat_cols = [c for c in stats.columns if c != key]
@@ -36,6 +35,7 @@ def join_key_stats(rows: DataFrame, stats: DataFrame, key: str,
     if n_keys <= max_broadcast_keys:
         joined = keyed.join(F.broadcast(stats), key, "left")
     else:
+        stats = storage.checkpoint(stats)  # several joins read it
         total = stats.agg(F.sum("_n")).first()[0] or 0
         heavy = stats.filter(F.col("_n") > F.lit(total * heavy_share))  # at most 1 / heavy_share keys
         light = stats.join(F.broadcast(heavy.select(key)), key, "left_anti")

@@ -54,3 +54,20 @@ def masked_exports(silver: DataFrame, roles: Sequence[str] = EXPORT_ROLES,
 def write_masked_exports(exports: DataFrame, folder: str) -> None:
     """Write one folder per role (``role=<name>``) in a single job."""
     exports.write.mode("errorifexists").partitionBy("role").parquet(folder)
+
+
+def exposure_audit(silver: DataFrame, roles: Sequence[str] = EXPORT_ROLES, exempt: Sequence[str] = EXEMPT_ROLES,
+                   policies: Mapping[str, Callable[[Column], Column]] = DEFAULT_POLICIES) -> DataFrame:
+    """Per role and masked column, how many values the role can still read in full.
+
+    Masks depend on the role only through ``exempt``, so one pass over the table serves all roles.
+    """
+    filled = {c: F.coalesce(F.col(c) != "", F.lit(False)) for c in policies}
+    counts = silver.agg(*[x for c, mask in policies.items() for x in (
+        F.count_if(filled[c]).alias(f"{c}_filled"),
+        F.count_if(filled[c] & F.coalesce(F.contains(mask(F.col(c)), F.col(c)), F.lit(False))).alias(f"{c}_exposed"))])
+    rows = [F.struct(F.lit(role).alias("role"), F.lit(c).alias("column_name"), F.lit(sees_clear(role, exempt)).alias("exempt"),
+                     F.col(f"{c}_filled").alias("filled"),
+                     F.col(f"{c}_{'filled' if sees_clear(role, exempt) else 'exposed'}").alias("exposed"))
+            for role in roles for c in policies]
+    return counts.select(F.inline(F.array(*rows))).withColumn("passed", F.col("exempt") | (F.col("exposed") == 0))

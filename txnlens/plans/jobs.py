@@ -450,3 +450,18 @@ def gold_daily_drift(spark: SparkSession, root: str) -> DataFrame:
     """Saved daily summaries compared with the same dates recomputed from the enriched table."""
     lake = _lake(spark, root)
     return reconcile.gold_drift(lake.table(tables.DAILY_SUMMARY), lake.silver())
+
+
+def loader_offset_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Show where the older loader lost messages: unbroken runs of landed offsets per partition."""
+    return batches.offset_runs(unnest_flush_batches(spark, root))
+
+
+def hourly_fraud_spikes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Find hours whose fraud rate jumped above its level of the preceding week."""
+    return marts.fraud_spikes(_lake(spark, root, as_of).silver(), as_of)
+
+
+def masking_exposure_audit(spark: SparkSession, root: str, roles=views.EXPORT_ROLES) -> DataFrame:
+    """Count the personal values that each reader role can still read in full."""
+    return views.exposure_audit(_lake(spark, root).silver(), roles)
