@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlens.functions import payload as P
 from txnlens.functions.times import parse_iso_naive
-from txnlens.operators import analysis, batches, ingest, marts, outliers, profile, stats
+from txnlens.operators import analysis, batches, enrich, ingest, marts, outliers, profile, stats
 from txnlens.plans.lake import Lake
 from txnlens.sources import storage
 
@@ -48,6 +48,19 @@ def test_only_decimal_numbers_are_amounts(spark):
     assert sorted(r[0] for r in profile.amount_values(df).collect()) == [-300.0, 7.0, 12.5]
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    sent = {"1.50": "1.50", "1e3": "1e3", "1" * 44: "1" * 44, "-7": "-7", '"9.10"': "9.10", "true": "true", "null": None}
+    rows = [(0, k, '{"extra":{"user_id":4.20},"user_id": %s,"amount":5}' % t, dt.datetime(2024, 1, 1), {}, "RAW")
+            for k, t in enumerate(sent)]
+    df = spark.createDataFrame(rows, "source_partition int, source_offset long, raw_payload string, "
+                                     "ingestion_timestamp timestamp_ntz, data_quality_flags map<string,string>, processing_stage string")
+    got = enrich.to_silver(df, "2024-01-01").orderBy("source_offset").collect()
+    # The first text that follows the name belongs to a nested member here, so numbers fall back to the parser's text.
+    assert got[4]["user_id"] == "9.10" and got[3]["user_id"] == "-7" and got[6]["user_id"] is None
+    plain = df.withColumn("raw_payload", F.regexp_replace("raw_payload", r'"extra":\{[^}]*\},', ""))
+    assert [r["user_id"] for r in enrich.to_silver(plain, "2024-01-01").orderBy("source_offset").collect()] == list(sent.values())
+
+
 def test_timestamp_with_a_trailing_newline(spark):
     df = spark.createDataFrame([("2024-01-01T10:00:00",), ("2024-01-01T10:00:00\n",)], "t string")
     assert [r[0] for r in df.select(parse_iso_naive(F.col("t"))).collect()] == [dt.datetime(2024, 1, 1, 10), None]

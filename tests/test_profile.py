@@ -58,7 +58,7 @@ def test_basic_stats_and_snapshot(spark):
     b = bronze(spark, [payload(), payload(), payload(transaction_id="TXN-2"), payload(user_id=None)])
     s = profile.basic_stats(b).first()
     assert (s["total_records"], s["unique_transactions"], s["unique_users"]) == (4, 2, 1)
-    snap = profile.profile_snapshot(b, AS_OF).first()
+    snap = profile.profile_snapshot(profile.profile_members(b), AS_OF).first()
     assert snap["total_records"] == 4 and float(snap["quality_score"]) == 95.0
     assert snap["null_percentage"]["user_id"] == 0.0
     assert snap["amount_stats"]["p95"] == 15000000.0

@@ -86,9 +86,19 @@ def is_number(kind: Column) -> Column:
     return F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
 
 
-def text_member(payload: Column, name: str) -> Column:
-    """Member as text: strings verbatim, numbers and booleans as their JSON text."""
-    return F.try_variant_get(payload, f"$.{name}", "string")
+def text_member(payload: Column, name: str, source: Column | None = None) -> Column:
+    """Member as text: strings verbatim, booleans as their JSON text, numbers as the parser prints them.
+
+    With ``source``, the JSON text that ``payload`` was parsed from, numbers keep the digits they
+    were sent with (1.50, 1e3).  Only such members look at the source again: the text of a number
+    starts with a digit or a minus, which sort before a colon.
+    """
+    text = F.try_variant_get(payload, f"$.{name}", "string")
+    if source is None:
+        return text
+    as_sent = F.regexp_extract(source, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = F.try_variant_get(F.try_parse_json(as_sent), "$", "string") == text  # not a nested member's number
+    return F.when((text < F.lit(":")) & is_number(member_kind(payload, name)) & same, as_sent).otherwise(text)
 
 
 def amount_raw(payload: Column) -> Column:

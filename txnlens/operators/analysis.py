@@ -38,52 +38,63 @@ def feature_correlations(silver: DataFrame, features: Sequence[str] = FEATURES)
     return wide.select(stacked.alias("feature_a", "feature_b", "correlation"))
 
 
-def _category_text(c):
-    """Category values for indexing; null and empty text share one named value."""
-    return F.when(c.isNull() | (c == F.lit("")), F.lit("(blank)")).otherwise(c)
+CATEGORIES = ("location", "merchant", "category")
 
 
-def fraud_classifier(silver: DataFrame, test_fraction: float = 0.2, seed: int = 7, max_iter: int = 50):
-    """Train a logistic-regression fraud classifier and evaluate it on a held-out share.
+def labelled_features(silver: DataFrame) -> DataFrame:
+    """Event time, label and features of each row: log amount, hour, weekday and three categories.
+
+    Missing numbers count as -1; missing and empty categories share one named value.  Risk score and
+    fraud reason are left out, as they follow from the label's own rules.
+    """
+    def number(c):
+        return F.coalesce(c.cast("double"), F.lit(-1.0))
+
+    return silver.select(
+        "timestamp", F.col("is_fraud").cast("double").alias("label"),
+        number(F.log1p(F.col("amount").cast("double"))).alias("log_amount"),
+        number(F.col("hour_of_day")).alias("hour"), number(F.col("day_of_week")).alias("weekday"),
+        *[F.when(F.col(c).isNull() | (F.col(c) == F.lit("")), F.lit("(blank)")).otherwise(F.col(c)).alias(c)
+          for c in CATEGORIES])
 
-    Features: log amount, hour, weekday, quality score, and one-hot location and
-    category (unseen values get their own slot).  Training is Spark ML's
-    distributed optimiser; the split is a seeded random split.  Returns
-    ``(model, metrics)`` where ``metrics`` is one row of row counts, area under
-    the ROC curve and accuracy on the held-out rows.
+
+def train_fraud_model(train: DataFrame, max_iter: int = 50, hashed_features: int = 1 << 12):
+    """Logistic regression on :func:`labelled_features`.
+
+    Categories are hashed, so no list of their values is kept and unseen ones need no care.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import FeatureHasher
+
+    hasher = FeatureHasher(inputCols=["log_amount", "hour", "weekday", *CATEGORIES], outputCol="features",
+                           numFeatures=hashed_features)
+    return Pipeline(stages=[hasher, LogisticRegression(maxIter=max_iter, regParam=1e-4)]).fit(train)
+
+
+def evaluate_fraud_model(train: DataFrame, test: DataFrame, max_iter: int = 50):
+    """``(model, metrics)``: one row of row counts, accuracy and exact area under the ROC curve.
+
+    Without both classes in both sets there is nothing to learn or compare: the model is None
+    and accuracy and area are null.
+    """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    rows = silver.select(
-        F.log1p(F.col("amount").cast("double")).alias("log_amount"),
-        F.coalesce(F.col("hour_of_day"), F.lit(-1)).cast("double").alias("hour"),
-        F.coalesce(F.col("day_of_week"), F.lit(-1)).cast("double").alias("weekday"),
-        F.col("data_quality_score").cast("double").alias("quality"),
-        _category_text(F.col("location")).alias("location"),
-        _category_text(F.col("category")).alias("category"),
-        F.col("is_fraud").cast("double").alias("label"),
-    )
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
-    stages = [
-        StringIndexer(inputCols=["location", "category"], outputCols=["location_ix", "category_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["location_ix", "category_ix"], outputCols=["location_vec", "category_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["log_amount", "hour", "weekday", "quality", "location_vec", "category_vec"],
-                        outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored) \
-        if scored.select("label").distinct().count() > 1 else None
-    train_rows = train.count()
-    m = scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-                   F.avg("label").alias("test_fraud_share"))
-    metrics = m.select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"),
-                       F.lit(auc).cast("double").alias("auc"), "accuracy", "test_fraud_share")
-    return model, metrics
+
+    spark = train.sparkSession
+    counts = [F.count(F.lit(1)), F.count_if(F.col("label") == 1)]
+    (n_train, train_fraud), (n_test, test_fraud) = train.agg(*counts).first(), test.agg(*counts).first()
+    model = accuracy = auc = None
+    if 0 < train_fraud < n_train and 0 < test_fraud < n_test:
+        model = train_fraud_model(train, max_iter)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+        accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    return model, spark.createDataFrame(
+        [(n_train, n_test, test_fraud, accuracy, auc)],
+        "train_rows bigint, test_rows bigint, test_fraud_rows bigint, accuracy double, auc double")
+
+
+def fraud_classifier(silver: DataFrame, test_fraction: float = 0.2, seed: int = 7, max_iter: int = 50):
+    """Train on a seeded random share of the rows and measure on the rest; returns ``(model, metrics)``."""
+    train, test = labelled_features(silver).randomSplit([1.0 - test_fraction, test_fraction], seed)
+    return evaluate_fraud_model(train, test, max_iter)

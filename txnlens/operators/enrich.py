@@ -7,6 +7,8 @@ whose amount or timestamp cannot be typed are excluded here and kept by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ SILVER_COLUMNS = (
 )
 
 
-def typed_columns(payload: Column) -> list[Column]:
-    """The eleven payload fields cast to their column types."""
+def typed_columns(payload: Column, source: Column) -> list[Column]:
+    """The eleven payload fields cast to their column types; ``source`` is the payload's JSON text."""
     cols = []
     for f in TYPED_FIELDS:
         if f == "amount":
@@ -37,7 +39,7 @@ def typed_columns(payload: Column) -> list[Column]:
         elif f == "timestamp":
             cols.append(P.event_time(payload).alias("timestamp"))
         else:
-            cols.append(P.text_member(payload, f).alias(f))
+            cols.append(P.text_member(payload, f, source).alias(f))
     return cols
 
 
@@ -45,8 +47,9 @@ def with_typed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add typed fields plus ``raw_amount`` (full precision), ``is_fraud_simulated`` and
     ``untyped_reason`` (null when the row can be typed)."""
     p = F.col(payload)
+    source = F.col("raw_payload" if "raw_payload" in df.columns else "msg_text")
     return df.select(
-        "*", *typed_columns(p),
+        "*", *typed_columns(p, source),
         P.amount_raw(p).alias("raw_amount"),
         P.simulated_flag(p).alias("is_fraud_simulated"),
         untyped_reason(p).alias("untyped_reason"),
@@ -99,13 +102,13 @@ UNTYPED_OUTCOME = "untyped"
 FILTERED_OUTCOME = "filtered"
 
 
-def enrichment_outcomes(bronze: DataFrame, processed_at=None) -> DataFrame:
+def enrichment_outcomes(bronze: DataFrame, processed_at=None, keep: Sequence[str] = ()) -> DataFrame:
     """Every bronze row, parsed once, with ``outcome``: ``silver`` (kept and scored),
     ``untyped`` (dead letter: ``raw_payload`` and ``reason`` kept) or ``filtered``
     (amount not positive in whole units, or absent).
 
     Writing it partitioned by ``outcome`` fills the enriched table and the
-    enrichment dead letters in one pass over bronze.
+    enrichment dead letters in one pass over bronze.  ``keep`` names further bronze columns to carry along.
     """
     typed = with_typed(bronze_payload(bronze))
     untyped = F.col("untyped_reason").isNotNull()
@@ -113,7 +116,7 @@ def enrichment_outcomes(bronze: DataFrame, processed_at=None) -> DataFrame:
                .when(F.coalesce(R.whole_units(F.col("raw_amount")) > 0, F.lit(False)), F.lit(SILVER_OUTCOME))
                .otherwise(F.lit(FILTERED_OUTCOME)))
     return scored(typed).select(
-        *SILVER_COLUMNS[:19],
+        *keep, *SILVER_COLUMNS[:19],
         F.col("ingestion_timestamp").alias("bronze_ingestion_time"),
         ntz(processed_at).alias("silver_processed_time"),
         R.quality_score(F.col("data_quality_flags")).alias("data_quality_score"),
@@ -132,18 +135,41 @@ def amount_only_scoring(typed: DataFrame) -> DataFrame:
                     R.risk_score(amount).alias("risk_score")))
 
 
-def dedupe_transactions(silver: DataFrame) -> DataFrame:
-    """Keep the earliest-ingested row of each transaction id; rows without an id all stay.
+ARRIVAL_ORDER = ("bronze_ingestion_time", "source_partition", "source_offset")
+
+
+def dedupe_transactions(silver: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Keep the first row of each transaction id in ``arrival`` order; rows without an id all stay.
 
     The winner per id is found by a ``min`` over a struct led by the ordering
     keys.  That aggregate is combined map-side, so a heavily resent id costs
     one row per task before the shuffle rather than one task holding all copies.
     """
     keyed = silver.filter(F.col("transaction_id").isNotNull())
-    order = ["bronze_ingestion_time", "source_partition", "source_offset"]
+    order = list(arrival)
     rest = [c for c in silver.columns if c not in order and c != "transaction_id"]
     best = keyed.groupBy("transaction_id").agg(
         F.min(F.struct(*[F.col(c) for c in order + rest])).alias("w"))
     winners = best.select("transaction_id", "w.*").select(*silver.columns)
     return winners.unionByName(silver.filter(F.col("transaction_id").isNull()))
 
+
+def merged_sources(topic: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Bronze rows of the topic and of the older loader's batches in one frame, told apart by ``source``."""
+    topic = topic.withColumns({"source": F.lit("topic"), "batch_id": F.lit(None).cast("bigint"),
+                               "position": F.lit(None).cast("int")})
+    return topic.unionByName(loaded.withColumn("source", F.lit("batch")))
+
+
+def dedupe_sources(silver: DataFrame) -> DataFrame:
+    """One row per transaction id over both sources: the first to arrive, the topic's on a tie.
+
+    Offsets of the two sources are unrelated, so further ties go to the place within the source:
+    partition and offset on the topic, batch and position for the loader.
+    """
+    topic = F.col("source") == F.lit("topic")
+    ranked = silver.withColumns({
+        "_late": ~topic,
+        "_major": F.when(topic, F.col("source_partition")).otherwise(F.col("batch_id")),
+        "_minor": F.when(topic, F.col("source_offset")).otherwise(F.col("position"))})
+    return dedupe_transactions(ranked, ("bronze_ingestion_time", "_late", "_major", "_minor")).select(*silver.columns)

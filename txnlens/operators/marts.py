@@ -18,6 +18,10 @@ from txnlens.functions.times import as_of_time, ntz
 from txnlens.operators.skew import MAX_BROADCAST_KEYS
 from txnlens.sources import storage
 
+# Type of summed amounts; pass WIDE_MONEY where sums may pass ten trillion.
+MONEY = "decimal(15,2)"
+WIDE_MONEY = "decimal(25,2)"
+
 DAILY_COLUMNS = (
     "summary_date", "total_transactions", "fraud_transactions", "fraud_rate", "total_amount",
     "fraud_amount", "avg_risk_score", "top_fraud_location", "top_fraud_hour", "unique_users_affected",
@@ -58,7 +62,7 @@ def modal_value(rows: DataFrame, keys: list[str], value: str, out: str) -> DataF
         F.min_by(F.col(value), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))).alias(out))
 
 
-def daily_summaries(silver: DataFrame, dates: Column | None = None) -> DataFrame:
+def daily_summaries(silver: DataFrame, dates: Column | None = None, money: str = MONEY) -> DataFrame:
     """One summary row per event date among ``silver`` rows (rows without a timestamp are left out)."""
     rows = silver.filter(F.col("timestamp").isNotNull()).withColumn("summary_date", F.to_date("timestamp"))
     if dates is not None:
@@ -72,28 +76,29 @@ def daily_summaries(silver: DataFrame, dates: Column | None = None) -> DataFrame
     loc = modal_value(rows, ["summary_date"], "location", "top_fraud_location")
     hour = modal_value(rows, ["summary_date"], "hour_of_day", "top_fraud_hour")
     out = (base.join(loc, "summary_date", "left").join(hour, "summary_date", "left")
-           .withColumn("fraud_amount", F.coalesce(F.col("fraud_amount"), F.lit(0)).cast("decimal(15,2)"))
+           .withColumn("fraud_amount", F.coalesce(F.col("fraud_amount"), F.lit(0)).cast(money))
            .withColumn("avg_risk_score", F.round(F.col("avg_risk"), 2).cast("decimal(5,2)"))
-           .withColumn("total_amount", F.col("total_amount").cast("decimal(15,2)"))
+           .withColumn("total_amount", F.col("total_amount").cast(money))
            .withColumn("top_fraud_hour", F.col("top_fraud_hour").cast("int")))
     return with_rate(out).select(*DAILY_COLUMNS)
 
 
-def daily_summary(silver: DataFrame, as_of=None) -> DataFrame:
+def daily_summary(silver: DataFrame, as_of=None, money: str = MONEY) -> DataFrame:
     """The summary for the date of ``as_of`` (no row when that date has no rows).
 
     The date becomes a literal range on ``timestamp`` so it reaches the scan.
     """
     day = as_of_time(as_of).date()
-    return backfill_daily_summary(silver, day, day)
+    return backfill_daily_summary(silver, day, day, money)
 
 
-def backfill_daily_summary(silver: DataFrame, from_date="2024-01-01", to_date="2024-01-30") -> DataFrame:
+def backfill_daily_summary(silver: DataFrame, from_date="2024-01-01", to_date="2024-01-30",
+                           money: str = MONEY) -> DataFrame:
     """Daily summaries for every date in ``[from_date, to_date]`` that has rows."""
     start = as_of_time(from_date).replace(hour=0, minute=0, second=0, microsecond=0)
     end = as_of_time(to_date).replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
     rows = silver.filter((F.col("timestamp") >= ntz(start)) & (F.col("timestamp") < ntz(end)))
-    return daily_summaries(rows)
+    return daily_summaries(rows, money=money)
 
 
 def hour_floor(ts: Column) -> Column:
@@ -101,7 +106,8 @@ def hour_floor(ts: Column) -> Column:
     return F.window(ts, "1 hour").start
 
 
-def hourly_trends(silver: DataFrame, as_of=None, hours: int = 24, align: bool = False) -> DataFrame:
+def hourly_trends(silver: DataFrame, as_of=None, hours: int = 24, align: bool = False,
+                  money: str = MONEY) -> DataFrame:
     """Shared measures per clock hour over rows at or after ``as_of - hours``.
 
     With ``align`` the cutoff is floored to the hour, so every hour present is complete.
@@ -113,16 +119,16 @@ def hourly_trends(silver: DataFrame, as_of=None, hours: int = 24, align: bool =
     out = rows.groupBy("hour_start").agg(*shared_measures())
     out = (with_rate(out)
            .withColumn("hour_end", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"))
-           .withColumn("total_amount", F.col("total_amount").cast("decimal(15,2)")))
+           .withColumn("total_amount", F.col("total_amount").cast(money)))
     return out.select(*HOURLY_COLUMNS)
 
 
-def location_risk(silver: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+def location_risk(silver: DataFrame, as_of=None, days: int = 7, money: str = MONEY) -> DataFrame:
     """Shared measures per location over rows at or after ``as_of - days``, with a risk level."""
     cutoff = as_of_time(as_of) - dt.timedelta(days=days)
     out = since(silver, ntz(cutoff)).groupBy("location").agg(*shared_measures())
     out = (with_rate(out)
-           .withColumn("total_amount", F.col("total_amount").cast("decimal(15,2)"))
+           .withColumn("total_amount", F.col("total_amount").cast(money))
            .withColumn("risk_level", R.rate_level(F.col("fraud_transactions"), F.col("total_transactions"))))
     return out.select(*LOCATION_COLUMNS)
 

@@ -125,19 +125,25 @@ def flag_summary(bronze: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("record_count")))
 
 
-def profile_snapshot(bronze: DataFrame, as_of=None, k: int = 10) -> DataFrame:
-    """One profile row of the raw table for the date of ``as_of``."""
+def profile_members(bronze: DataFrame) -> DataFrame:
+    """What a profile reads of each raw row, so that a written copy saves parsing the JSON again."""
+    absent = [P.member(F.col(PAYLOAD), f).isNull().alias(f"no_{f}") for f in SNAPSHOT_NULL_FIELDS]
+    return bronze_payload(bronze).select(
+        "ingestion_timestamp", *absent, _amount().alias("amount"), _location().alias("location"))
+
+
+def profile_snapshot(members: DataFrame, as_of=None, k: int = 10) -> DataFrame:
+    """One profile row for the date of ``as_of`` over the rows of :func:`profile_members`."""
     t = as_of_time(as_of)
-    b = bronze_payload(bronze)
-    spark = bronze.sparkSession
-    vals = amount_values(b)
-    p95 = stats.exact_quantiles(vals, "amount", [0.95]).get((), [None])[0]
-    main = b.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.struct(*[_null_pct(f).alias(f) for f in SNAPSHOT_NULL_FIELDS]).alias("null_percentage"),
-        F.min(_amount()).alias("_min"), F.max(_amount()).alias("_max"), F.avg(_amount()).alias("_avg"),
+    p95 = stats.exact_quantiles(members, "amount", [0.95]).get((), [None])[0]
+    total = F.count(F.lit(1))
+    main = members.agg(
+        total.alias("total_records"),
+        F.struct(*[F.try_divide(F.count_if(f"no_{f}") * F.lit(100.0), total).cast("double").alias(f)
+                   for f in SNAPSHOT_NULL_FIELDS]).alias("null_percentage"),
+        F.min("amount").alias("_min"), F.max("amount").alias("_max"), F.avg("amount").alias("_avg"),
     )
-    tops = top_locations_column(location_totals(b), k)
+    tops = top_locations_column(members.groupBy("location").agg(total.alias("transaction_count")), k)
     row = _one_row_concat(main, tops)
     return row.select(
         F.lit(t.date()).alias("profile_date"),

@@ -9,6 +9,7 @@ the sample data are not empty; pass ``as_of=None`` for the clock.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.masking import mask_card, mask_card_strict, mask_ip, mask_name
 from txnlens.functions.rules import quality_score
-from txnlens.operators import (analysis, audit, batches, enrich, health, ingest, marts, outliers, profile,
+from txnlens.functions.times import as_of_time, ntz
+from txnlens.operators import (analysis, audit, batches, enrich, erasure, health, ingest, marts, outliers, profile,
                                reconcile, stats, views)
 from txnlens.plans.lake import DEFAULT_AS_OF, Lake
 from txnlens.sources import storage, tables
@@ -153,6 +155,22 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
     return enrich.dedupe_transactions(_lake(spark, root).silver())
 
 
+def merge_sources_to_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Topic messages and the older loader's batches in one enriched table, each transaction once.
+
+    Rows of either source that can't be typed are kept beside the table as dead letters.
+    """
+    lake = _lake(spark, root, as_of)
+    loaded = batches.flush_batches_to_bronze(unnest_flush_batches(spark, root))
+    out = storage.new_folder(spark, "merged_silver")
+    place = ("source", "batch_id", "position")
+    (enrich.enrichment_outcomes(enrich.merged_sources(lake.bronze(), loaded), lake.as_of, place)
+     .write.partitionBy("outcome").parquet(f"{out}/enriched"))
+    silver = spark.read.parquet(f"{out}/enriched").where(F.col("outcome") == F.lit(enrich.SILVER_OUTCOME))
+    columns = ["source", "source_partition", "source_offset", "batch_id", "position", *enrich.SILVER_COLUMNS[2:]]
+    return _written(enrich.dedupe_sources(silver.select(*columns)), f"{out}/silver")
+
+
 # --- gold -------------------------------------------------------------------------------------
 
 def daily_fraud_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -175,9 +193,12 @@ def location_fraud_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return marts.location_risk(lake.silver(), lake.as_of)
 
 
-def _upsert_snapshot(spark, target: DataFrame, updates: DataFrame, keys, name: str, null_safe=False) -> DataFrame:
-    merged = marts.upsert(target, updates, list(keys), null_safe)
-    folder = storage.new_folder(spark, name)
+def _upsert_snapshot(spark, saved: DataFrame, updates: DataFrame, keys, name: str, table: str | None,
+                     null_safe=False) -> DataFrame:
+    """Merge into the table at ``table``, which starts as ``saved``; without ``table``, into a new one."""
+    folder = table or storage.new_folder(spark, name)
+    current = storage.read_snapshot(spark, folder)
+    merged = marts.upsert(saved if current is None else current, updates, list(keys), null_safe)
     storage.write_snapshot(merged, folder)
     return storage.read_snapshot(spark, folder)
 
@@ -194,22 +215,22 @@ def location_updates(lake: Lake) -> DataFrame:
     return marts.stamp(marts.location_risk(lake.silver(), lake.as_of), "last_updated", lake.as_of)
 
 
-def upsert_daily_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def upsert_daily_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
     lake = _lake(spark, root, as_of)
     return _upsert_snapshot(spark, lake.table(tables.DAILY_SUMMARY), daily_updates(lake), ["summary_date"],
-                            "gold_daily_summary")
+                            "gold_daily_summary", table)
 
 
-def upsert_hourly_trends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def upsert_hourly_trends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
     lake = _lake(spark, root, as_of)
     return _upsert_snapshot(spark, lake.table(tables.HOURLY_TRENDS), hourly_updates(lake), ["hour_start"],
-                            "gold_hourly_trends")
+                            "gold_hourly_trends", table)
 
 
-def upsert_location_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def upsert_location_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
     lake = _lake(spark, root, as_of)
     return _upsert_snapshot(spark, lake.table(tables.LOCATION_RISK), location_updates(lake), ["location"],
-                            "gold_location_risk", null_safe=True)
+                            "gold_location_risk", table, null_safe=True)
 
 
 def compliance_eda_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -271,12 +292,32 @@ def bronze_flag_summary(spark: SparkSession, root: str) -> DataFrame:
     return profile.flag_summary(_lake(spark, root).bronze())
 
 
-def bronze_profile_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Today's profile row, appended to a profile history folder."""
+def _profile_members(lake: Lake) -> DataFrame:
+    return _written(profile.profile_members(lake.bronze_with_payload()), storage.new_folder(lake.spark, "profile_members"))
+
+
+def bronze_profile_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Today's profile row, appended to the profile history at ``table`` (by default a new one)."""
     lake = _lake(spark, root, as_of)
-    row = profile.profile_snapshot(lake.bronze_with_payload(), lake.as_of)
-    folder = storage.new_folder(spark, "bronze_data_profile")
-    storage.append_table(row, folder)
+    folder = table or storage.new_folder(spark, "bronze_data_profile")
+    storage.append_table(profile.profile_snapshot(_profile_members(lake), lake.as_of), folder)
+    return spark.read.parquet(folder)
+
+
+def bronze_profile_history(spark: SparkSession, root: str, dates=None, table: str | None = None) -> DataFrame:
+    """One profile per date, each of the raw table as it stood at the end of that day.
+
+    ``dates`` defaults to every date on which messages arrived.  The JSON texts are parsed once
+    for all dates; each date's row is appended to the lasting profile table at ``table``.
+    """
+    members = _profile_members(_lake(spark, root))
+    if dates is None:
+        dates = [r[0] for r in members.select(F.to_date("ingestion_timestamp").alias("d")).distinct().orderBy("d").collect()]
+    folder = table or storage.new_folder(spark, "bronze_data_profile")
+    for date in sorted(as_of_time(str(d)).date() for d in dates):
+        night = dt.datetime.combine(date, dt.time(23, 59, 59))
+        arrived = members.where(F.col("ingestion_timestamp") < ntz(night + dt.timedelta(seconds=1)))
+        storage.append_table(profile.profile_snapshot(arrived, night), folder)
     return spark.read.parquet(folder)
 
 
@@ -323,6 +364,37 @@ def masked_exports_by_role(spark: SparkSession, root: str, roles=views.EXPORT_RO
                        "ip_address", "location")
 
 
+def erase_user_data(spark: SparkSession, root: str, user_ids=("USER_987654",), tables_at: str | None = None) -> DataFrame:
+    """Rewrite the raw, enriched, dead-letter and outlier tables without some customers' rows.
+
+    The tables lie in the folder ``tables_at``; one that isn't there yet starts with the rows that
+    the message log gives it.  Returns how many rows each had, lost and kept.  Readers see the new
+    snapshot at once; the storage's own clean-up must remove the replaced one.
+    """
+    lake = _lake(spark, root)
+    base = (tables_at or storage.new_folder(spark, "erasure")).rstrip("/")
+    gone = _written(erasure.messages_of(lake.parsed(), user_ids), storage.new_folder(spark, "erased_messages"))
+    starts = {
+        "bronze": lake.bronze, "dead_letters": lambda: ingest.dead_letters(lake.parsed()), "silver": lake.silver,
+        "outlier_log": lambda: outliers.outlier_log_rows(outliers.outliers(_scores(spark, root)), lake.as_of)}
+    report = []
+    for name, start in starts.items():
+        folder = f"{base}/{name}"
+        if storage.latest_snapshot(spark, folder) is None:
+            storage.write_snapshot(start(), folder)
+        table = storage.read_snapshot(spark, folder)
+        if name == "outlier_log":  # only rows with a user are ever outliers
+            left = table.where(~erasure.is_listed(F.col("user_id"), user_ids))
+        elif name == "dead_letters":
+            left = erasure.without_messages(table, gone, "topic_partition", "msg_offset")
+        else:
+            left = erasure.without_messages(table, gone)
+        storage.write_snapshot(left, folder)
+        before, after = table.count(), storage.read_snapshot(spark, folder).count()
+        report.append((name, before, before - after, after))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_erased bigint, rows_left bigint")
+
+
 # --- audit ------------------------------------------------------------------------------------
 
 def query_log_window(spark: SparkSession, root: str, start="2024-01-30 00:00:00", end=None) -> DataFrame:
@@ -393,19 +465,19 @@ def outlier_alert(spark: SparkSession, root: str, threshold: int = outliers.ALER
     return outliers.outlier_alert(outliers.outliers(_scores(spark, root)), threshold)
 
 
-def write_outlier_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Replace the outlier log with this run's outliers (a new snapshot of the log table)."""
+def write_outlier_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Replace the outlier log at ``table`` (by default a new one) with this run's outliers."""
     found = outliers.outliers(_scores(spark, root, as_of))
-    folder = storage.new_folder(spark, "silver_outlier_log")
+    folder = table or storage.new_folder(spark, "silver_outlier_log")
     storage.write_snapshot(outliers.outlier_log_rows(found, as_of), folder)
     return storage.read_snapshot(spark, folder)
 
 
 def outlier_detection_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                          threshold: int = outliers.ALERT_THRESHOLD) -> DataFrame:
+                          threshold: int = outliers.ALERT_THRESHOLD, table: str | None = None) -> DataFrame:
     """Score, keep outliers, replace the log, and raise the alert with the top five when it fires."""
     found = storage.checkpoint(outliers.outliers(_scores(spark, root, as_of)))
-    folder = storage.new_folder(spark, "silver_outlier_log")
+    folder = table or storage.new_folder(spark, "silver_outlier_log")
     storage.write_snapshot(outliers.outlier_log_rows(found, as_of), folder)
     alert = outliers.outlier_alert(found, threshold).first()
     if alert is not None and alert["alert"]:
@@ -427,6 +499,15 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
+def fraud_classifier_metrics(spark: SparkSession, root: str, split="2024-01-24 00:00:00",
+                             until=DEFAULT_AS_OF) -> DataFrame:
+    """Train on transactions before ``split`` and measure on those from then up to ``until``."""
+    rows = analysis.labelled_features(dedupe_transactions(spark, root)).where(F.col("timestamp") <= ntz(as_of_time(until)))
+    rows = _written(rows, storage.new_folder(spark, "fraud_features"))
+    early = F.col("timestamp") < ntz(as_of_time(split))
+    return analysis.evaluate_fraud_model(rows.where(early), rows.where(~early))[1]
+
+
 # --- health -----------------------------------------------------------------------------------
 
 def load_test_reconcile(spark: SparkSession, root: str, sent=None, target=None, seconds: float = 130.0) -> DataFrame:

@@ -20,7 +20,8 @@ from txnlens.sources import storage
 GOLD_TABLES = ("gold_fraud_daily_summary", "gold_hourly_fraud_trends", "gold_location_risk")
 
 
-def refresh_gold(silver: DataFrame, gold_root: str, as_of=None, seed: dict[str, DataFrame] | None = None) -> DataFrame:
+def refresh_gold(silver: DataFrame, gold_root: str, as_of=None, seed: dict[str, DataFrame] | None = None,
+                 money: str = marts.MONEY) -> DataFrame:
     """Upsert the three marts; returns ``(table, rows, snapshot)`` for each.
 
     ``seed`` gives starting tables for gold tables that have no snapshot yet.
@@ -28,9 +29,9 @@ def refresh_gold(silver: DataFrame, gold_root: str, as_of=None, seed: dict[str,
     spark = silver.sparkSession
     t = as_of_time(as_of)
     updates = {
-        "gold_fraud_daily_summary": (marts.stamp(marts.daily_summary(silver, t), "updated_at", t), ["summary_date"], False),
-        "gold_hourly_fraud_trends": (marts.hourly_trends(silver, t, align=True), ["hour_start"], False),
-        "gold_location_risk": (marts.stamp(marts.location_risk(silver, t), "last_updated", t), ["location"], True),
+        "gold_fraud_daily_summary": (marts.stamp(marts.daily_summary(silver, t, money), "updated_at", t), ["summary_date"], False),
+        "gold_hourly_fraud_trends": (marts.hourly_trends(silver, t, align=True, money=money), ["hour_start"], False),
+        "gold_location_risk": (marts.stamp(marts.location_risk(silver, t, money=money), "last_updated", t), ["location"], True),
     }
     report = []
     for name, (upd, keys, null_safe) in updates.items():
@@ -44,6 +45,25 @@ def refresh_gold(silver: DataFrame, gold_root: str, as_of=None, seed: dict[str,
     return spark.createDataFrame(report, "table string, row_count bigint, snapshot string")
 
 
+REPORT_COLUMNS = {
+    "mart": "string", "summary_date": "date", "hour_start": "timestamp_ntz", "hour_end": "timestamp_ntz",
+    "location": "string", "total_transactions": "bigint", "fraud_transactions": "bigint",
+    "fraud_rate": "decimal(5,2)", "total_amount": marts.WIDE_MONEY, "fraud_amount": marts.WIDE_MONEY,
+    "avg_risk_score": "decimal(5,2)", "top_fraud_location": "string", "top_fraud_hour": "int",
+    "unique_users_affected": "bigint", "risk_level": "string", "updated_at": "timestamp_ntz",
+}
+
+
+def gold_rows(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Every row of the three gold tables in one frame; columns that a table lacks are null."""
+    daily, hourly, location = (storage.read_snapshot(spark, f"{gold_root.rstrip('/')}/{name}") for name in GOLD_TABLES)
+    tables = {"daily": daily, "hourly": hourly, "location": location.withColumnRenamed("last_updated", "updated_at")}
+    rows = [t.select(*[F.lit(mart).alias(c) if c == "mart" else
+                       (F.col(c) if c in t.columns else F.lit(None)).cast(kind).alias(c)
+                       for c, kind in REPORT_COLUMNS.items()]) for mart, t in tables.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def refresh_on_stream(silver_stream: DataFrame, silver_table: str, gold_root: str, checkpoint: str,
                       as_of=None, seed: dict[str, DataFrame] | None = None, available_now: bool = True):
     """After each micro-batch of new silver rows, refresh the gold tables from the silver table."""
