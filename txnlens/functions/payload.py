@@ -97,7 +97,7 @@ def text_member(payload: Column, name: str, source: Column | None = None) -> Col
     if source is None:
         return text
     as_sent = F.regexp_extract(source, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = F.try_variant_get(F.try_parse_json(as_sent), "$", "string") == text  # not a nested member's number
+    same = as_sent.try_cast("double") == text.try_cast("double")  # not a nested member's number
     return F.when((text < F.lit(":")) & is_number(member_kind(payload, name)) & same, as_sent).otherwise(text)
 
 
