@@ -9,6 +9,7 @@ from txnlens.functions import payload as P
 from txnlens.functions.times import epoch_millis
 from txnlens.operators import stats
 from txnlens.operators.ingest import bronze_payload
+from txnlens.sources import storage
 
 SLA_MS = 2000
 LATEST_N = 1000
@@ -16,6 +17,29 @@ LATENCY_COLUMNS = ("transaction_id", "bronze_partition", "bronze_offset", "silve
                    "ingestion_time", "processed_time", "latency_ms")
 
 
+def _ingested(bronze: DataFrame) -> DataFrame:
+    return (bronze_payload(bronze)
+            .select(P.text_member(F.col("payload"), "transaction_id").alias("transaction_id"),
+                    F.col("source_partition").alias("bronze_partition"),
+                    F.col("source_offset").alias("bronze_offset"),
+                    F.col("ingestion_timestamp").alias("ingestion_time"))
+            .filter(F.col("transaction_id").isNotNull()))
+
+
+def _processed(silver: DataFrame) -> DataFrame:
+    return (silver.filter(F.col("transaction_id").isNotNull())
+            .select("transaction_id",
+                    F.col("source_partition").alias("silver_partition"),
+                    F.col("source_offset").alias("silver_offset"),
+                    F.col("silver_processed_time").alias("processed_time")))
+
+
+def _pairs(ingested: DataFrame, processed: DataFrame) -> DataFrame:
+    latency = epoch_millis(F.col("processed_time")) - epoch_millis(F.col("ingestion_time"))
+    return processed.join(ingested, "transaction_id").select(
+        *LATENCY_COLUMNS[:-1], latency.cast("bigint").alias("latency_ms"))
+
+
 def layer_latency(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Every (bronze row, silver row) pair with the same non-null transaction id, and the
     whole milliseconds from the bronze row's ingestion to the silver row's processing.
@@ -24,27 +48,20 @@ def layer_latency(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     shuffle on the id; adaptive execution splits a partition that a heavily
     resent id makes oversized.
     """
-    b = (bronze_payload(bronze)
-         .select(P.text_member(F.col("payload"), "transaction_id").alias("transaction_id"),
-                 F.col("source_partition").alias("bronze_partition"),
-                 F.col("source_offset").alias("bronze_offset"),
-                 F.col("ingestion_timestamp").alias("ingestion_time"))
-         .filter(F.col("transaction_id").isNotNull()))
-    s = (silver.filter(F.col("transaction_id").isNotNull())
-         .select(F.col("transaction_id").alias("_tid"),
-                 F.col("source_partition").alias("silver_partition"),
-                 F.col("source_offset").alias("silver_offset"),
-                 F.col("silver_processed_time").alias("processed_time")))
-    j = b.join(s, b["transaction_id"] == s["_tid"], "inner")
-    latency = epoch_millis(F.col("processed_time")) - epoch_millis(F.col("ingestion_time"))
-    return j.select(*LATENCY_COLUMNS[:-1], latency.cast("bigint").alias("latency_ms"))
+    return _pairs(_ingested(bronze), _processed(silver))
 
 
-def latest_latencies(joined: DataFrame, n: int = LATEST_N) -> DataFrame:
-    """The ``n`` most recently ingested pairs (a top-k, not a sample)."""
-    return (joined.orderBy(F.col("ingestion_time").desc(), F.col("transaction_id").asc(),
-                           "bronze_partition", "bronze_offset", "silver_partition", "silver_offset")
-            .limit(n))
+def latest_latencies(bronze: DataFrame, silver: DataFrame, n: int = LATEST_N) -> DataFrame:
+    """The ``n`` most recently ingested pairs of :func:`layer_latency` (a top-k, not a sample).
+
+    Each raw row that has a partner gives at least one pair, so the ``n`` newest of those hold
+    them all, and only these few are joined.  The result is stored, as reports read it repeatedly.
+    """
+    raw_order = [F.col("ingestion_time").desc(), F.col("transaction_id").asc(), "bronze_partition", "bronze_offset"]
+    processed = _processed(silver)
+    newest = _ingested(bronze).join(processed, "transaction_id", "left_semi").orderBy(*raw_order).limit(n)
+    return storage.checkpoint(_pairs(F.broadcast(newest), processed)
+                              .orderBy(*raw_order, "silver_partition", "silver_offset").limit(n))
 
 
 def latency_histogram(latest: DataFrame, bins: int = 30) -> DataFrame:
