@@ -49,6 +49,19 @@ def test_against_all_pairs(spark):
         assert sum(got[k][1] == want[k][1] for k in want) >= 0.97 * len(want)
 
 
+def test_finds_links_of_a_dense_group_at_any_table_size(spark):
+    rng = np.random.default_rng(4)
+    for n in (1_000, 4_000, 16_000):
+        x = rng.normal(size=(n, 64))
+        x[::3] = rng.normal(size=64) + 0.14 * rng.normal(size=(len(x[::3]), 64))
+        x = x.astype(np.float32).astype(float)
+        unit = x[::3] / np.linalg.norm(x[::3], axis=1, keepdims=True)
+        want = (unit @ unit.T >= 0.98).sum() - len(unit)
+        rows = spark.createDataFrame([(i, 1, v, None, None) for i, v in enumerate(x.tolist())], SCHEMA)
+        got = sum(r["n_links"] for r in vectors.near_duplicates(rows).collect())
+        assert want > n and 0.95 * want <= got <= want
+
+
 def test_recall_on_whole_table(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
     want = plain([(r["vec_id"], r["label"], r["embedding"]) for r in table.collect()])

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-Each vector is described by its nearest reference points (pivots), in order.  Vectors are listed
-under each of their pivots; those that share enough pivots are compared by exact cosine.
+Each vector is described by its nearest reference points (pivots) and listed under each of them;
+those that share a pivot are compared by exact cosine.  Pivots lie well apart, so that a dense
+group of vectors has few of them and its members share them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from txnlens.llm.text import written
 
 MIN_COSINE = 0.98
 NEAREST = 6
-MIN_SHARED = 2
 MAX_PIVOTS = 2048
+DRAWS = 4       # candidates for each pivot
+SEPARATION = 3  # least angle between pivots, in angles of the weakest link
 BLOCK_ROWS = 1500
 PAIRS_AT_ONCE = 200_000
 
@@ -57,8 +59,19 @@ def identify(vectors: DataFrame) -> DataFrame:
         .mapInArrow(run, "vec_id long, label string, node long, embedding array<double>")
 
 
+def spread(candidates: np.ndarray, most: int, min_cosine: float = MIN_COSINE) -> np.ndarray:
+    """Up to ``most`` of the candidates (unit vectors), in order, without those near an earlier choice."""
+    limit = math.cos(min(SEPARATION * math.acos(min(min_cosine, 1)), math.pi / 3))
+    free, chosen = np.ones(len(candidates), bool), []
+    for i, x in enumerate(candidates):
+        if free[i] and len(chosen) < most:
+            chosen.append(i)
+            free[i + 1:] &= candidates[i + 1:] @ x < limit
+    return candidates[chosen]
+
+
 def pivot_lists(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``distinct`` rows under each of their nearest pivots: adds ``pivot`` and the list ``pivots``."""
+    """``distinct`` rows under each of their nearest pivots: adds ``pivot`` and the ascending list ``pivots``."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +81,7 @@ def pivot_lists(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
                 near = np.empty((batch.num_rows, k), np.int32)
                 for a in range(0, batch.num_rows, 1000):
                     dots = _matrix(batch.column("embedding").slice(a, 1000)) @ shared.value.T
-                    near[a:a + 1000] = np.argsort(-dots, axis=1, kind="stable")[:, :k]
+                    near[a:a + 1000] = np.sort(np.argsort(-dots, axis=1, kind="stable")[:, :k], axis=1)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, k), pa.int32()), pa.array(near.ravel()))
                 yield pa.record_batch([*batch.columns, lists], [*batch.schema.names, "pivots"])
 
@@ -103,13 +116,13 @@ def compare(lists: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int =
                 if low[s] != high[s]:
                     close &= own[s:e, None] != own[None, s:e]
                 i, j = np.nonzero(close)
-                real = []
-                for a in range(0, len(i), PAIRS_AT_ONCE):
-                    both = near[s + i[a:a + PAIRS_AT_ONCE]][:, :, None] == near[s + j[a:a + PAIRS_AT_ONCE]][:, None, :]
-                    common = both.any(axis=2)
-                    first = np.where(common, near[s + i[a:a + PAIRS_AT_ONCE]], 1 << 30).min(axis=1)
-                    real.append((common.sum(axis=1) >= min(MIN_SHARED, near.shape[1])) & (first == pivot[s]))
-                if not real or not (real := np.concatenate(real)).any():
+                earlier = near[s:e, :(near[s:e] < pivot[s]).sum(axis=1).max()]
+                real = np.ones(len(i), bool)
+                for a in range(0, len(i) if earlier.size else 0, PAIRS_AT_ONCE):
+                    x, y = earlier[i[a:a + PAIRS_AT_ONCE]], earlier[j[a:a + PAIRS_AT_ONCE]]
+                    for column in x.T:
+                        real[a:a + PAIRS_AT_ONCE] &= ~((column[:, None] == y) & (y < pivot[s])).any(axis=1)
+                if not real.any():
                     continue
                 i, j = i[real], j[real]
                 label = np.arange(e - s)
@@ -135,7 +148,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_ro
     """``(vec_id, n_links, component_id, kept)`` of every row of ``vectors`` (vec_id, label, embedding).
 
     Vectors of the same label and length link at a cosine of ``min_cosine`` or more.  Up to 2048
-    pivots are drawn by hash from the distinct vectors; all vectors are indexed.  Equal vectors are
+    pivots are drawn by hash from the distinct vectors, at a least angle; all vectors are indexed.  Equal vectors are
     compared once and always link.  ``component_id`` is the smallest vec_id that links reach; rows
     without vec_id take part, and their own ``kept`` is false.  Rows that share a vec_id count one by one.
     """
@@ -145,12 +158,12 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_ro
         F.count("*").alias("n")), "vectors-distinct")
     wanted = min(MAX_PIVOTS, 32 + 2 * math.isqrt(distinct.count()))
     drawn = distinct.select(F.size("embedding").alias("size"), "embedding", "node").orderBy(F.xxhash64("node"), "node") \
-        .limit(wanted).collect()
+        .limit(DRAWS * wanted).collect()
     found = []
     for size in sorted({r["size"] for r in distinct.select(F.size("embedding").alias("size")).distinct().collect()}):
         same = distinct.where(F.size("embedding") == size)
         pivots = [r["embedding"] for r in drawn if r["size"] == size] or [same.select("embedding").first()[0]]
-        pivots = _matrix(pa.array(pivots, pa.list_(pa.float64())))
+        pivots = spread(_matrix(pa.array(pivots, pa.list_(pa.float64()))), wanted, min_cosine)
         found.append(written(compare(written(pivot_lists(same, pivots), "vectors-lists"), min_cosine, block_rows),
                              "vectors-links"))
     if not found:
