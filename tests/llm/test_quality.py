@@ -39,3 +39,17 @@ def test_rejects_what_lies_outside_the_bulk(spark):
     got = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: i % 10 != 0 for i in range(600)}
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rejects_texts_with_many_symbols(spark):
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+
+    def text(symbols):
+        words = [word() for _ in range(rng.choice([200, 400, 900]))]
+        return " ".join(w + "#" * (k in symbols or symbols == {-1} and k % 2 == 0) for k, w in enumerate(words))
+
+    # Every tenth text has about 8% symbols, every other tenth a single one, the rest none.
+    rows = [(i, text({0: {-1}, 5: {7}}.get(i % 10, set())), "en", "s", None, None) for i in range(600)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i % 10 != 0 for i in range(600)}

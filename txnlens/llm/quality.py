@@ -23,14 +23,17 @@ BULK = 0.75
 CONSISTENCY = 1.49  # covariance of normal data over that of its nearest three quarters, in four dimensions
 CUTOFF = 23.51      # exceeded by one in ten thousand rows of normal data in four dimensions
 
-# Transformed statistics and the least standard deviation that each is given, so that a
-# statistic which is constant in most documents doesn't reject small deviations.
+# Transformed statistics, with the square of the smallest change that a text of that size can show:
+# one word, one symbol, one line, or three words that occur twice.  Its mean over the bulk is the
+# least variance of a statistic, so that one which is constant in most documents doesn't reject
+# such changes.  The last number limits the least deviation where texts are short.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.12),
-    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.10),
-    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.15),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.12),
+    "word_length": ("ln(word_chars / n_words)", "1 / n_words", 0.12),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", "1 / word_chars", 0.10),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", "1 / n_lines", 0.15),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", "6 / n_words", 0.12),
 }
+SIZES = ["n_words", "word_chars", "n_lines"]
 NAMES = list(FEATURES)
 PAIRS = [(a, b) for i, a in enumerate(NAMES) for b in NAMES[:i + 1]]
 
@@ -75,14 +78,19 @@ def _distance() -> Column:
     return sum((z * z for z in solved.values()), F.lit(0.0))
 
 
+def _least_variances() -> list[Column]:
+    """Aggregates ``v_*`` over documents: the least variance of each statistic."""
+    return [F.least(F.avg(F.expr(step)), F.lit(most ** 2)).alias(f"v_{a}") for a, (_, step, most) in FEATURES.items()]
+
+
 def _factor(covariances: DataFrame) -> DataFrame:
-    """Cholesky factor of each group's covariance (columns ``c_*``), with the least deviations added."""
+    """Cholesky factor of each group's covariance (columns ``c_*``), with the least variances (``v_*``) added."""
     out = covariances
     for i, a in enumerate(NAMES):
         for j, b in enumerate(NAMES[:i + 1]):
             value = CONSISTENCY * F.coalesce(F.col(f"c_{a}_{b}"), F.lit(0.0))
             if i == j:
-                value = value + FEATURES[a][1] ** 2
+                value = value + F.col(f"v_{a}")
             for k in NAMES[:j]:
                 value = value - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
             out = out.withColumn(f"l_{a}_{b}", F.sqrt(value) if i == j else value / F.col(f"l_{b}_{b}"))
@@ -92,17 +100,17 @@ def _factor(covariances: DataFrame) -> DataFrame:
 def bulk_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     """Mean and Cholesky factor of the bulk of ``rows`` for each language and source, nulls included."""
     quartiles = rows.groupBy("lang", "source").agg(
-        *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(a) for a in NAMES])
-    start = quartiles.select("lang", "source", *[F.col(a)[1].alias(f"m_{a}") for a in NAMES], *[
+        *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(a) for a in NAMES], *_least_variances())
+    start = quartiles.select("lang", "source", *[f"v_{a}" for a in NAMES], *[F.col(a)[1].alias(f"m_{a}") for a in NAMES], *[
         (F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, 2) if a == b else F.lit(0.0)).alias(f"c_{a}_{b}") for a, b in PAIRS])
     estimates = written(_factor(start), "quality-start")
     for _ in range(steps):
-        measured = _join(rows, estimates).select("lang", "source", *NAMES, _distance().alias("distance"))
+        measured = _join(rows, estimates).select("lang", "source", *SIZES, *NAMES, _distance().alias("distance"))
         reach = written(measured.groupBy("lang", "source").agg(
             F.percentile_approx("distance", BULK, 1000).alias("reach")), "quality-reach")
         bulk = _join(measured, reach).where("distance <= reach")
         estimates = written(_factor(bulk.groupBy("lang", "source").agg(
-            *[F.avg(a).alias(f"m_{a}") for a in NAMES],
+            *_least_variances(), *[F.avg(a).alias(f"m_{a}") for a in NAMES],
             *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in PAIRS])), "quality-bulk")
     return estimates
 
@@ -117,7 +125,7 @@ def judge(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = written(statistics(docs).withColumn("base_failed", failed).withColumns(
-        {a: F.when(~F.col("base_failed"), F.expr(x)) for a, (x, _) in FEATURES.items()}), "quality-statistics")
+        {a: F.when(~F.col("base_failed"), F.expr(x)) for a, (x, *_) in FEATURES.items()}), "quality-statistics")
     measured = _join(rows, bulk_estimates(rows.where("not base_failed"), steps))
     return measured.withColumn("distance", F.when(~F.col("base_failed"), _distance())).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
