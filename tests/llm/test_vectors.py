@@ -62,10 +62,20 @@ def test_finds_links_of_a_dense_group_at_any_table_size(spark):
         assert want > n and 0.95 * want <= got <= want
 
 
-def test_recall_on_whole_table(spark, data_dir):
+def test_recall_on_whole_table_with_near_copies(spark, data_dir, scratch):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
-    want = plain([(r["vec_id"], r["label"], r["embedding"]) for r in table.collect()])
-    got = {r["vec_id"]: r["n_links"] for r in jobs.near_duplicate_vectors(spark, f"{data_dir}/sf0.1").collect()}
+    rng = np.random.default_rng(5)
+    copies = []
+    for k, r in enumerate(table.orderBy("vec_id").limit(100).collect() * 4):
+        x = np.array(r["embedding"])
+        noise = rng.normal(size=len(x)) * np.linalg.norm(x) / len(x) ** 0.5
+        copies.append((10_000_000 + k, (x + rng.choice([0.05, 0.1, 0.15]) * noise).tolist(), r["label"]))
+    copies = spark.createDataFrame(copies, table.select("vec_id", "embedding", "label").schema)
+    table.select("vec_id", "embedding", "label").union(copies).write.parquet(f"{scratch}/embeddings.parquet")
+    rows = spark.read.parquet(f"{scratch}/embeddings.parquet").collect()
+    want = plain([(r["vec_id"], r["label"], r["embedding"]) for r in rows])
+    got = {r["vec_id"]: r["n_links"] for r in jobs.near_duplicate_vectors(spark, scratch).collect()}
+    assert sum(n for n, _ in want.values()) > 1_000
     assert sum(got.values()) >= 0.95 * sum(n for n, _ in want.values())
     assert all(got[k] <= n for k, (n, _) in want.items())
 
