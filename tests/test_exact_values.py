@@ -55,10 +55,7 @@ def test_numbers_in_text_fields_keep_their_digits(spark):
     df = spark.createDataFrame(rows, "source_partition int, source_offset long, raw_payload string, "
                                      "ingestion_timestamp timestamp_ntz, data_quality_flags map<string,string>, processing_stage string")
     got = enrich.to_silver(df, "2024-01-01").orderBy("source_offset").collect()
-    # The first text that follows the name belongs to a nested member here, so numbers fall back to the parser's text.
-    assert got[4]["user_id"] == "9.10" and got[3]["user_id"] == "-7" and got[6]["user_id"] is None
-    plain = df.withColumn("raw_payload", F.regexp_replace("raw_payload", r'"extra":\{[^}]*\},', ""))
-    assert [r["user_id"] for r in enrich.to_silver(plain, "2024-01-01").orderBy("source_offset").collect()] == list(sent.values())
+    assert [r["user_id"] for r in got] == list(sent.values())
 
 
 def test_timestamp_with_a_trailing_newline(spark):

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from helpers import messages, payload
-from txnlens.operators import enrich, health, ingest
+from txnlens.operators import enrich, erasure, health, ingest, profile
 
 AS_OF = "2024-01-30 23:59:59"
 
@@ -32,3 +32,19 @@ def test_sla_boundary_and_empty(spark):
     assert (r["sample_size"], r["p95_latency_ms"], r["sla_met"]) == (3, 2000.0, False)
     assert health.latency_sla(latest.limit(0)).count() == 0
     assert health.latency_box_stats(latest.limit(0)).count() == 0
+
+
+def test_numeric_ids_have_one_text_in_all_layers(spark):
+    """1.50 and 1.5 are different ids; a member of the same name inside another one changes neither."""
+    ids = ["1.50", "1.5", "1e3", '"1.5"']
+    texts = [f'{{"notes":{{"transaction_id":1.500,"x":"}}"}},"transaction_id":{i},"user_id":{i},"amount":9}}' for i in ids]
+    msgs = messages(spark, texts)
+    parsed = ingest.parse_messages(msgs)
+    bronze = ingest.to_bronze(parsed, AS_OF)
+    silver = enrich.to_silver(bronze, AS_OF)
+    pairs = health.layer_latency(bronze, silver).collect()
+    assert sorted((r["bronze_offset"], r["silver_offset"]) for r in pairs) == [(0, 0), (1, 1), (1, 3), (2, 2), (3, 1), (3, 3)]
+    assert tuple(profile.basic_stats(bronze).first())[:3] == (4, 3, 3)
+    counts = health.reconcile_layers(msgs, bronze, silver).first()
+    assert counts["distinct_bronze_ids"] == counts["distinct_silver_ids"] == 3
+    assert [r["msg_offset"] for r in erasure.messages_of(parsed, ["1.50"]).collect()] == [0]

@@ -89,3 +89,24 @@ def test_compliance_view_joins(spark):
     out = {r["source_offset"]: r for r in marts.compliance_view(s, daily, loc).collect()}
     assert (out[0]["daily_fraud_rate"], out[0]["location_risk_trend"]) == (Decimal("1.50"), "HIGH")
     assert (out[1]["daily_fraud_rate"], out[1]["location_risk_trend"]) == (None, None)
+
+
+def test_mean_risk_rounds_once(spark):
+    ts = F.lit(dt.datetime(2024, 1, 30)).cast("timestamp_ntz")
+    # 20,029 scores with a mean of 30.34499975...: rounding to six places first would give 30.35.
+    total = round(30.34499975 * 20_029)
+    rows = spark.range(20_029).select(
+        F.lit("u").alias("user_id"), F.lit("A").alias("location"), F.lit(1).cast("decimal(15,2)").alias("amount"), ts.alias("timestamp"),
+        F.lit(False).alias("is_fraud"), F.lit(0).alias("hour_of_day"),
+        F.when(F.col("id") < total % 20_029, total // 20_029 + 1).otherwise(total // 20_029).cast("decimal(5,2)").alias("risk_score"))
+    assert marts.daily_summaries(rows).first()["avg_risk_score"] == Decimal("30.34")
+
+
+def test_spikes_keep_clock_hours_apart(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks skipped 02:00 to 03:00 that day
+    try:
+        rows = [("u", 10, "A", dt.datetime(2024, 3, 10, h, 30), False, 10) for h in (1, 2, 3)]
+        assert marts.fraud_spikes(silver(spark, rows), "2024-03-31").count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

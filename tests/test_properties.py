@@ -12,9 +12,9 @@ from txnlens.plans.lake import Lake
 def test_every_message_is_accepted_or_rejected_once(spark, data_dir, scale):
     lake = Lake(spark, f"{data_dir}/{scale}")
     messages = lake.messages().count()
-    outcomes = spark.read.parquet(lake.outcomes_path()).groupBy("outcome").count().collect()
+    outcomes = lake.outcomes().groupBy("outcome").count().collect()
     assert sum(r["count"] for r in outcomes) == messages
-    enriched = spark.read.parquet(lake.enriched_path()).groupBy("outcome").count().collect()
+    enriched = lake.enriched().groupBy("outcome").count().collect()
     by = {r["outcome"]: r["count"] for r in enriched}
     assert sum(by.values()) == lake.bronze().count()
     assert by[enrich.SILVER_OUTCOME] == lake.silver().count()

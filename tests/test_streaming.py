@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -77,12 +78,31 @@ def test_silver_stream_and_dedupe(spark, scratch):
     stream = (spark.readStream.format("parquet").schema(ordered.schema).option("maxFilesPerTrigger", 1)
               .load(f"{scratch}/ordered"))
     s_enrich.dedupe_stream(stream, f"{scratch}/dedup", f"{scratch}/state", f"{scratch}/ckpt2").awaitTermination()
-    got = sorted(r["source_offset"] for r in s_enrich.read_deduped(spark, f"{scratch}/dedup").collect())
+    got = sorted(r["source_offset"] for r in s_enrich.read_deduped(spark, f"{scratch}/dedup", ordered.schema).collect())
     want = sorted(r["source_offset"] for r in enrich.dedupe_transactions(ordered).collect())
     assert got == want == list(range(20))
     # A restart over the same checkpoint adds nothing.
     s_enrich.dedupe_stream(stream, f"{scratch}/dedup", f"{scratch}/state", f"{scratch}/ckpt2").awaitTermination()
-    assert s_enrich.read_deduped(spark, f"{scratch}/dedup").count() == 20
+    assert s_enrich.read_deduped(spark, f"{scratch}/dedup", ordered.schema).count() == 20
+
+
+def test_dedupe_state_holds_the_last_hour_only(spark, scratch):
+    schema = ("transaction_id string, bronze_ingestion_time timestamp_ntz, source_partition int, source_offset bigint")
+    start = dt.datetime(2024, 1, 1)
+
+    def arrive(minutes):
+        rows = [(f"T{m % 50}", start + dt.timedelta(minutes=m), 0, m) for m in minutes]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        s_enrich.dedupe_stream(stream, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+
+    for k in range(4):  # each arrival restarts the stream
+        arrive(range(40 * k, 40 * k + 40))
+    got = sorted(r["source_offset"] for r in s_enrich.read_deduped(spark, f"{scratch}/out", schema).collect())
+    # Ids return after 50 minutes: within the hour of their last first copy they are resends, later they pass.
+    assert set(range(50)) <= set(got) and not set(range(50, 80)) & set(got)
+    live = spark.read.json(f"{scratch}/state/live/batch_id=3").collect()
+    assert sorted(r["batch_id"] for r in live) == [2, 3]
 
 
 def test_running_counters(spark, scratch):

@@ -35,6 +35,9 @@ REQUIRED_FIELDS = ("transaction_id", "user_id", "amount", "timestamp")
 # Decimal numbers only: no NaN, Infinity, hexadecimal digits or type suffixes.
 _NUMERIC_TEXT = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# The parts of a JSON text that show which object a member belongs to: brackets, and strings
+# together with the number that follows a name.
+_JSON_PART = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:\s*+-?[0-9][0-9.eE+-]*+)?|[{}\[\]]'
 
 
 def parsed_once(text: Column, name: str) -> Column:
@@ -90,15 +93,30 @@ def text_member(payload: Column, name: str, source: Column | None = None) -> Col
     """Member as text: strings verbatim, booleans as their JSON text, numbers as the parser prints them.
 
     With ``source``, the JSON text that ``payload`` was parsed from, numbers keep the digits they
-    were sent with (1.50, 1e3).  Only such members look at the source again: the text of a number
-    starts with a digit or a minus, which sort before a colon.
+    were sent with (1.50, 1e3).  Identifiers must be read this way everywhere, or the same one
+    gets two texts.  Only such members look at the source again: the text of a number starts with
+    a digit or a minus, which sort before a colon.
     """
     text = F.try_variant_get(payload, f"$.{name}", "string")
     if source is None:
         return text
-    as_sent = F.regexp_extract(source, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = as_sent.try_cast("double") == text.try_cast("double")  # not a nested member's number
-    return F.when((text < F.lit(":")) & is_number(member_kind(payload, name)) & same, as_sent).otherwise(text)
+    number = (text < F.lit(":")) & is_number(member_kind(payload, name))
+    return F.when(number, F.coalesce(_number_as_sent(source, name), text)).otherwise(text)
+
+
+def _number_as_sent(source: Column, name: str) -> Column:
+    """The digits of an outermost member that is a number; namesakes inside other members don't count."""
+    named = f'"{name}"'
+
+    def follow(state: Column, part: Column) -> Column:
+        depth = state["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        own = (state["depth"] == 1) & part.startswith(named) & (F.length(part) > len(named))
+        return F.struct(depth.alias("depth"), F.when(own, part).otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+    parts = F.regexp_extract_all(source, F.lit(_JSON_PART), F.lit(0))
+    member_text = F.aggregate(parts, start, follow, lambda state: state["found"])
+    return F.regexp_extract(member_text, r":\s*(.*)$", 1)
 
 
 def amount_raw(payload: Column) -> Column:

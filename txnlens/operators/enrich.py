@@ -126,6 +126,11 @@ def enrichment_outcomes(bronze: DataFrame, processed_at=None, keep: Sequence[str
     )
 
 
+def silver_rows(outcomes: DataFrame) -> DataFrame:
+    """The enriched rows among :func:`enrichment_outcomes`."""
+    return outcomes.filter(F.col("outcome") == F.lit(SILVER_OUTCOME)).select(*SILVER_COLUMNS)
+
+
 def amount_only_scoring(typed: DataFrame) -> DataFrame:
     """Fraud flag and risk score from the unrounded amount alone (no sender label)."""
     amount = F.col("raw_amount")

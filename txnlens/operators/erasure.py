@@ -21,7 +21,7 @@ def messages_of(parsed: DataFrame, user_ids: Sequence[str]) -> DataFrame:
     A message belongs to the user in its payload, or to its key where the payload
     was rejected or names no user.
     """
-    named = F.when(F.col("reject_reason").isNull(), P.text_member(F.col("payload"), "user_id"))
+    named = F.when(F.col("reject_reason").isNull(), P.text_member(F.col("payload"), "user_id", F.col("msg_text")))
     owner = F.coalesce(named, F.col("msg_key"))
     return parsed.where(is_listed(owner, user_ids)).select("topic_partition", "msg_offset")
 

@@ -19,7 +19,7 @@ LATENCY_COLUMNS = ("transaction_id", "bronze_partition", "bronze_offset", "silve
 
 def _ingested(bronze: DataFrame) -> DataFrame:
     return (bronze_payload(bronze)
-            .select(P.text_member(F.col("payload"), "transaction_id").alias("transaction_id"),
+            .select(P.text_member(F.col("payload"), "transaction_id", F.col("raw_payload")).alias("transaction_id"),
                     F.col("source_partition").alias("bronze_partition"),
                     F.col("source_offset").alias("bronze_offset"),
                     F.col("ingestion_timestamp").alias("ingestion_time"))
@@ -105,7 +105,8 @@ def reconcile_layers(messages: DataFrame, bronze: DataFrame, silver: DataFrame,
     m = messages.agg(F.count(F.lit(1)).alias("_messages"))
     b = (bronze_payload(bronze)
          .agg(F.count(F.lit(1)).alias("bronze_rows"),
-              F.count_distinct(P.text_member(F.col("payload"), "transaction_id")).alias("distinct_bronze_ids")))
+              F.count_distinct(P.text_member(F.col("payload"), "transaction_id", F.col("raw_payload")))
+              .alias("distinct_bronze_ids")))
     s = silver.agg(F.count(F.lit(1)).alias("silver_rows"),
                    F.count_distinct("transaction_id").alias("distinct_silver_ids"))
     row = m.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").join(s.withColumn("_k", F.lit(1)), "_k")

@@ -62,6 +62,17 @@ def modal_value(rows: DataFrame, keys: list[str], value: str, out: str) -> DataF
         F.min_by(F.col(value), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))).alias(out))
 
 
+def _half_up(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half up to two places; null for no count.
+
+    ``total`` has two places and isn't negative.  Whole hundredths are divided, so that the mean
+    rounds only once.
+    """
+    doubled = (total * 200).cast("bigint") + count
+    whole = (doubled - doubled % (2 * count)) / (2 * count)
+    return F.when(count > 0, (whole / 100).cast("decimal(5,2)"))
+
+
 def daily_summaries(silver: DataFrame, dates: Column | None = None, money: str = MONEY) -> DataFrame:
     """One summary row per event date among ``silver`` rows (rows without a timestamp are left out)."""
     rows = silver.filter(F.col("timestamp").isNotNull()).withColumn("summary_date", F.to_date("timestamp"))
@@ -70,14 +81,14 @@ def daily_summaries(silver: DataFrame, dates: Column | None = None, money: str =
     base = rows.groupBy("summary_date").agg(
         *shared_measures(),
         F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_amount"),
-        F.avg("risk_score").alias("avg_risk"),
+        F.sum("risk_score").alias("risk_sum"), F.count("risk_score").alias("risk_count"),
         F.count_distinct("user_id").alias("unique_users_affected"),
     )
     loc = modal_value(rows, ["summary_date"], "location", "top_fraud_location")
     hour = modal_value(rows, ["summary_date"], "hour_of_day", "top_fraud_hour")
     out = (base.join(loc, "summary_date", "left").join(hour, "summary_date", "left")
            .withColumn("fraud_amount", F.coalesce(F.col("fraud_amount"), F.lit(0)).cast(money))
-           .withColumn("avg_risk_score", F.round(F.col("avg_risk"), 2).cast("decimal(5,2)"))
+           .withColumn("avg_risk_score", _half_up(F.col("risk_sum"), F.col("risk_count")))
            .withColumn("total_amount", F.col("total_amount").cast(money))
            .withColumn("top_fraud_hour", F.col("top_fraud_hour").cast("int")))
     return with_rate(out).select(*DAILY_COLUMNS)
@@ -186,7 +197,7 @@ def fraud_spikes(silver: DataFrame, as_of=None, days: int = 7, deviations: float
     The window runs over one row per hour, not over transactions, so it stays small.
     """
     hours = (silver.where(F.col("timestamp") <= ntz(as_of_time(as_of)))
-             .groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"))
+             .groupBy(hour_floor(F.col("timestamp")).alias("hour_start"))
              .agg(F.count(F.lit(1)).alias("total_transactions"), F.count_if("is_fraud").alias("fraud_transactions"))
              .withColumn("fraud_rate", 100.0 * F.col("fraud_transactions") / F.col("total_transactions"))
              .withColumn("_hour", F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("hour_start"))))

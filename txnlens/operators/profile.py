@@ -22,6 +22,12 @@ AMOUNT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 AMOUNT_QUANTILE_NAMES = ("p25", "median", "p75", "p90", "p95", "p99")
 SNAPSHOT_QUALITY_SCORE = 95
 MAX_INGEST_DELAY_SECONDS = 2
+SNAPSHOT_SCHEMA = (
+    "profile_date date, total_records bigint, "
+    "null_percentage struct<transaction_id:double,user_id:double,amount:double>, "
+    "amount_stats struct<min:double,max:double,avg:double,p95:double>, "
+    "top_locations array<struct<location:string,count:bigint>>, quality_score decimal(5,2), profile_timestamp timestamp_ntz"
+)
 
 PAYLOAD = "payload"
 
@@ -39,8 +45,8 @@ def basic_stats(bronze: DataFrame) -> DataFrame:
     b = bronze_payload(bronze)
     return b.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(P.text_member(F.col(PAYLOAD), "transaction_id")).alias("unique_transactions"),
-        F.count_distinct(P.text_member(F.col(PAYLOAD), "user_id")).alias("unique_users"),
+        F.count_distinct(P.text_member(F.col(PAYLOAD), "transaction_id", F.col("raw_payload"))).alias("unique_transactions"),
+        F.count_distinct(P.text_member(F.col(PAYLOAD), "user_id", F.col("raw_payload"))).alias("unique_users"),
         F.min("ingestion_timestamp").alias("first_ingestion"),
         F.max("ingestion_timestamp").alias("last_ingestion"),
     )

@@ -51,11 +51,6 @@ def masked_exports(silver: DataFrame, roles: Sequence[str] = EXPORT_ROLES,
     return tagged.withColumns(masked).select("role", *cols)
 
 
-def write_masked_exports(exports: DataFrame, folder: str) -> None:
-    """Write one folder per role (``role=<name>``) in a single job."""
-    exports.write.mode("errorifexists").partitionBy("role").parquet(folder)
-
-
 def exposure_audit(silver: DataFrame, roles: Sequence[str] = EXPORT_ROLES, exempt: Sequence[str] = EXEMPT_ROLES,
                    policies: Mapping[str, Callable[[Column], Column]] = DEFAULT_POLICIES) -> DataFrame:
     """Per role and masked column, how many values the role can still read in full.

@@ -32,9 +32,11 @@ def _lake(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Lake:
     return Lake(spark, root, as_of)
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+def _written(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``folder`` and read it back; its schema is passed on, as no rows leave no files."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 # --- ingest -----------------------------------------------------------------------------------
@@ -161,12 +163,12 @@ def merge_sources_to_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     Rows of either source that can't be typed are kept beside the table as dead letters.
     """
     lake = _lake(spark, root, as_of)
-    loaded = batches.flush_batches_to_bronze(unnest_flush_batches(spark, root))
+    loaded = batches.flush_batches_to_bronze(batches.envelopes(tables.read_flush_batches(spark, root)), "sent")
     out = storage.new_folder(spark, "merged_silver")
     place = ("source", "batch_id", "position")
-    (enrich.enrichment_outcomes(enrich.merged_sources(lake.bronze(), loaded), lake.as_of, place)
-     .write.partitionBy("outcome").parquet(f"{out}/enriched"))
-    silver = spark.read.parquet(f"{out}/enriched").where(F.col("outcome") == F.lit(enrich.SILVER_OUTCOME))
+    enriched = _written(enrich.enrichment_outcomes(enrich.merged_sources(lake.bronze(), loaded), lake.as_of, place),
+                        f"{out}/enriched", "outcome")
+    silver = enriched.where(F.col("outcome") == F.lit(enrich.SILVER_OUTCOME))
     columns = ["source", "source_partition", "source_offset", "batch_id", "position", *enrich.SILVER_COLUMNS[2:]]
     return _written(enrich.dedupe_sources(silver.select(*columns)), f"{out}/silver")
 
@@ -250,10 +252,9 @@ def end_to_end_location_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     """
     lake = _lake(spark, root, as_of)
     out = storage.new_folder(spark, "end_to_end")
-    ingest.message_outcomes(lake.messages(), lake.as_of).write.partitionBy("outcome").parquet(f"{out}/ingest")
-    bronze = ingest.bronze_columns(spark.read.parquet(f"{out}/ingest/outcome={ingest.BRONZE_OUTCOME}"))
-    enrich.enrichment_outcomes(bronze, lake.as_of).write.partitionBy("outcome").parquet(f"{out}/enriched")
-    silver = spark.read.parquet(f"{out}/enriched/outcome={enrich.SILVER_OUTCOME}")
+    ingested = _written(ingest.message_outcomes(lake.messages(), lake.as_of), f"{out}/ingest", "outcome")
+    bronze = ingest.bronze_columns(ingested.where(F.col("outcome") == F.lit(ingest.BRONZE_OUTCOME)))
+    silver = enrich.silver_rows(_written(enrich.enrichment_outcomes(bronze, lake.as_of), f"{out}/enriched", "outcome"))
     storage.write_snapshot(marts.location_risk(silver, lake.as_of), f"{out}/location_risk")
     return storage.read_snapshot(spark, f"{out}/location_risk")
 
@@ -318,7 +319,7 @@ def bronze_profile_history(spark: SparkSession, root: str, dates=None, table: st
         night = dt.datetime.combine(date, dt.time(23, 59, 59))
         arrived = members.where(F.col("ingestion_timestamp") < ntz(night + dt.timedelta(seconds=1)))
         storage.append_table(profile.profile_snapshot(arrived, night), folder)
-    return spark.read.parquet(folder)
+    return storage.read_if_any(spark, profile.SNAPSHOT_SCHEMA, folder)
 
 
 def quality_expectations(spark: SparkSession, root: str) -> DataFrame:
@@ -357,9 +358,7 @@ def masking_sample(spark: SparkSession, root: str, role: str | None = "FRAUD_ANA
 
 def masked_exports_by_role(spark: SparkSession, root: str, roles=views.EXPORT_ROLES) -> DataFrame:
     """One masked copy per role, written as one folder per role."""
-    folder = storage.new_folder(spark, "masked_exports")
-    views.write_masked_exports(views.masked_exports(_lake(spark, root).silver(), roles), folder)
-    back = spark.read.parquet(folder)
+    back = _written(views.masked_exports(_lake(spark, root).silver(), roles), storage.new_folder(spark, "masked_exports"), "role")
     return back.select("role", "source_partition", "source_offset", "transaction_id", "name", "credit_card",
                        "ip_address", "location")
 

@@ -7,6 +7,7 @@ message log becomes bronze rows and decode rejects, bronze becomes silver rows,
 enrichment dead letters and rows filtered out.  That mirrors how the layers are
 separate tables in production, parses each JSON text once per layer, and cuts
 the lineage so a lost executor only recomputes from the written table.
+A layer is always read with its known schema, so one without rows reads as an empty table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnlens.functions.times import as_of_time
 from txnlens.operators import enrich, ingest
@@ -23,7 +25,7 @@ from txnlens.sources import storage, tables
 DEFAULT_AS_OF = "2024-01-30 23:59:59"
 
 _lock = threading.RLock()
-_built: dict[tuple, str] = {}
+_built: dict[tuple, tuple[str, StructType]] = {}
 
 
 class Lake:
@@ -49,49 +51,41 @@ class Lake:
         return ingest.accepted(self.parsed())
 
     # --- layers ---------------------------------------------------------------------------
-    def _materialized_path(self, name: str, build, partition_by: str | None = None) -> str:
+    def _materialized(self, name: str, build) -> tuple[str, StructType]:
+        """Folder and schema of a table written by outcome."""
         key = (self.spark.sparkContext.applicationId, self.root, self.as_of.isoformat(), name,
                tables.table_state(self.spark, self.root, tables.MESSAGES))
         with _lock:
-            path = _built.get(key)
-            if path is None:
+            if key not in _built:
+                rows = build()
                 path = storage.new_folder(self.spark, name)
-                writer = build().write
-                if partition_by:
-                    writer = writer.partitionBy(partition_by)
-                writer.parquet(path)
-                _built[key] = path
-        return path
+                rows.write.partitionBy("outcome").parquet(path)
+                _built[key] = path, rows.schema
+            return _built[key]
 
-    def _materialized(self, name: str, build) -> DataFrame:
-        return self.spark.read.parquet(self._materialized_path(name, build))
+    def enriched_table(self) -> tuple[str, StructType]:
+        """Folder and schema of every bronze row's enrichment outcome, partitioned by ``outcome``."""
+        return self._materialized("enriched", lambda: enrich.enrichment_outcomes(self.bronze(), self.as_of))
 
-    def enriched_path(self) -> str:
-        """Folder of every bronze row's enrichment outcome, partitioned by ``outcome``."""
-        return self._materialized_path(
-            "enriched", lambda: enrich.enrichment_outcomes(self.bronze(), self.as_of), partition_by="outcome")
+    def enriched(self) -> DataFrame:
+        path, schema = self.enriched_table()
+        return self.spark.read.schema(schema).parquet(path)
 
-    def silver_path(self) -> str:
-        """Folder of the written silver table (its columns plus two always-null dead-letter columns)."""
-        return f"{self.enriched_path()}/outcome={enrich.SILVER_OUTCOME}"
-
-    def outcomes_path(self) -> str:
-        """Folder of every message's outcome, partitioned by ``outcome`` (bronze / rejected).
+    def outcomes(self) -> DataFrame:
+        """Every message's outcome, partitioned by ``outcome`` (bronze / rejected).
 
         One pass over the log writes the bronze rows and the dead letters of rejected messages.
         """
-        return self._materialized_path(
-            "ingest", lambda: ingest.message_outcomes(self.messages(), self.as_of), partition_by="outcome")
+        path, schema = self._materialized("ingest", lambda: ingest.message_outcomes(self.messages(), self.as_of))
+        return self.spark.read.schema(schema).parquet(path)
 
     def bronze(self) -> DataFrame:
         """The written bronze table."""
-        rows = self.spark.read.parquet(self.outcomes_path())
-        return ingest.bronze_columns(rows.filter(F.col("outcome") == F.lit(ingest.BRONZE_OUTCOME)))
+        return ingest.bronze_columns(self.outcomes().filter(F.col("outcome") == F.lit(ingest.BRONZE_OUTCOME)))
 
     def rejected(self) -> DataFrame:
         """Dead letters of messages that could not be decoded."""
-        rows = self.spark.read.parquet(self.outcomes_path())
-        return rows.filter(F.col("outcome") == F.lit(ingest.REJECTED_OUTCOME)).select(
+        return self.outcomes().filter(F.col("outcome") == F.lit(ingest.REJECTED_OUTCOME)).select(
             F.col("source_partition").alias("topic_partition"), F.col("source_offset").alias("msg_offset"),
             "raw_value", F.col("ingestion_timestamp").alias("received_at"), "reason")
 
@@ -102,15 +96,19 @@ class Lake:
     def silver(self, processed_at=None) -> DataFrame:
         """Enriched rows; ``silver_processed_time`` is ``processed_at`` (default: the as-of time)."""
         stamp = self.as_of if processed_at is None else processed_at
-        silver = self.spark.read.parquet(self.silver_path()).select(*enrich.SILVER_COLUMNS)
+        silver = enrich.silver_rows(self.enriched())
         if processed_at is not None:
             silver = silver.withColumn("silver_processed_time", F.lit(str(stamp)).cast("timestamp_ntz"))
         return silver
 
+    def silver_stream(self) -> DataFrame:
+        """The enriched rows as a stream."""
+        path, schema = self.enriched_table()
+        return enrich.silver_rows(self.spark.readStream.schema(schema).parquet(path))
+
     def untyped(self) -> DataFrame:
         """Enrichment dead letters: bronze rows whose amount or timestamp cannot be typed."""
-        rows = self.spark.read.parquet(self.enriched_path())
-        return rows.filter(F.col("outcome") == F.lit(enrich.UNTYPED_OUTCOME)).select(
+        return self.enriched().filter(F.col("outcome") == F.lit(enrich.UNTYPED_OUTCOME)).select(
             "source_partition", "source_offset", "raw_payload",
             F.col("bronze_ingestion_time").alias("ingestion_timestamp"), "reason")
 

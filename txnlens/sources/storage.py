@@ -70,6 +70,16 @@ def read_json_if_any(spark: SparkSession, schema: str, path: str) -> DataFrame |
         return None
 
 
+def read_if_any(spark: SparkSession, schema, path: str) -> DataFrame:
+    """The Parquet files below ``path``, or no rows if the path doesn't exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the most recently committed snapshot, or None for a table never written."""
     commits = read_json_if_any(spark, "snapshot string, committed_at string", f"{table_dir.rstrip('/')}/_commits")
@@ -89,6 +99,12 @@ def append_table(df: DataFrame, table_dir: str) -> None:
     df.write.mode("append").parquet(table_dir)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that the same run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_json_report(df: DataFrame, path: str) -> None:
     """Save a (small) report DataFrame as one JSON document per row."""
     df.coalesce(1).write.mode("errorifexists").json(path)

@@ -38,59 +38,57 @@ def stream_silver(bronze_stream: DataFrame, sink: str, checkpoint: str, availabl
     return writer.start(sink)
 
 
-def _watermark(spark: SparkSession, marks_dir: str, batch_id: int, window_seconds: int):
-    """Latest first-arrival time seen by earlier batches, less the window; None before any."""
-    marks = storage.read_json_if_any(spark, "max_time timestamp_ntz, batch_id long", marks_dir)
-    if marks is None:  # no batch has finished yet
-        return None
-    row = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()
-    if row is None or row[0] is None:
-        return None
-    return row[0] - dt.timedelta(seconds=window_seconds)
+LIVE_SCHEMA = "batch_id bigint, latest timestamp_ntz"
 
 
 def dedupe_stream(silver_stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
                   window_seconds: int = DEDUPE_WINDOW_SECONDS, trigger: dict | None = None):
     """Drop resent transaction ids from an enriched stream, keeping the first arrival.
 
-    Each micro-batch keeps its earliest-ingested row per id (a map-side combined
-    ``min``), then drops ids already recorded by earlier batches within the
-    window, and records the ids it kept.  The recorded ids are the dedupe state:
-    a table of ``(transaction_id, first_time)`` per batch, read only from the
-    window behind the watermark (the latest first-arrival time minus
-    ``window_seconds``), so the state consulted stays bounded by the window.
-    Rows without an id pass.  Each batch writes its output and state under its
-    own batch id, so a batch replayed after a failure replaces its own files.
-    Returns the ``StreamingQuery``.
+    Each micro-batch keeps its earliest-ingested row per id (a map-side combined ``min``; Spark's
+    own streaming de-duplication would keep any copy of a batch), then drops ids that batches
+    of the last ``window_seconds`` have recorded.  The state is one small table of ids per batch
+    and, for each batch, a record of the batches that still matter.  A batch reads the record of the
+    one before and only the tables it lists, so neither reads nor state grow with the
+    age of the stream; tables that fall out of the window are deleted if this run wrote them.
+    Rows without an id pass.  Output and state carry their batch's number, so a batch repeated
+    after a failure replaces its own files.  Returns the ``StreamingQuery``.
     """
     spark = silver_stream.sparkSession
-    marks_dir = f"{state_dir}/_marks"
+    written_here: set[int] = set()
+    outdated: list[int] = []  # dropped by the last batch, which might have been repeated until now
+
+    def ids_of(batch_id: int) -> str:
+        return f"{state_dir}/ids/batch_id={batch_id}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        while outdated:
+            storage.delete_folder(spark, ids_of(outdated.pop()))
+        live = storage.read_json_if_any(spark, LIVE_SCHEMA, f"{state_dir}/live/batch_id={batch_id - 1}")
+        live = [] if live is None else [(r["batch_id"], r["latest"]) for r in live.collect()]
         batch = batch.persist()
         try:
             firsts = enrich.dedupe_transactions(batch.filter(F.col("transaction_id").isNotNull()))
-            mark = _watermark(spark, marks_dir, batch_id, window_seconds)
-            if mark is not None:
-                seen = (spark.read.parquet(state_dir)
-                        .filter((F.col("batch_id") < batch_id) & (F.col("first_time") >= F.lit(mark)))
-                        .select("transaction_id"))
-                firsts = firsts.join(seen, "transaction_id", "left_anti")
-            firsts = firsts.persist()
-            out = firsts.unionByName(batch.filter(F.col("transaction_id").isNull()))
-            out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-            firsts.select("transaction_id", F.col("bronze_ingestion_time").alias("first_time")).write.mode(
-                "overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-            latest = batch.agg(F.max("bronze_ingestion_time").alias("max_time")).withColumn(
-                "batch_id", F.lit(batch_id).cast("long"))
-            latest.coalesce(1).write.mode("overwrite").json(f"{marks_dir}/batch={batch_id}")
-            firsts.unpersist()
+            if live:
+                seen = spark.read.schema("transaction_id string").parquet(*[ids_of(b) for b, _ in live])
+                firsts = firsts.join(seen, "transaction_id", "left_anti").select(*batch.columns)
+            firsts.unionByName(batch.filter(F.col("transaction_id").isNull())).write.mode("overwrite").parquet(
+                f"{out_dir}/batch_id={batch_id}")
+            out = spark.read.schema(batch.schema).parquet(f"{out_dir}/batch_id={batch_id}")
+            out.where("transaction_id is not null").select("transaction_id").write.mode("overwrite").parquet(ids_of(batch_id))
+            written_here.add(batch_id)
+            latest = batch.agg(F.max("bronze_ingestion_time")).first()[0]
         finally:
             batch.unpersist()
+        live += [(batch_id, latest)] if latest is not None else []
+        kept = [(b, t) for b, t in live if t + dt.timedelta(seconds=window_seconds) >= max(live, key=lambda x: x[1])[1]]
+        spark.createDataFrame(kept, LIVE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            f"{state_dir}/live/batch_id={batch_id}")
+        outdated.extend(written_here.intersection(b for b, _ in live) - {b for b, _ in kept})
 
     writer = silver_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch_id")
+def read_deduped(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    return storage.read_if_any(spark, schema, f"{out_dir}/batch_id=*")

@@ -10,6 +10,8 @@ silver rows (:func:`refresh_on_stream`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,15 +66,14 @@ def gold_rows(spark: SparkSession, gold_root: str) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-def refresh_on_stream(silver_stream: DataFrame, silver_table: str, gold_root: str, checkpoint: str,
+def refresh_on_stream(silver_stream: DataFrame, silver: Callable[[], DataFrame], gold_root: str, checkpoint: str,
                       as_of=None, seed: dict[str, DataFrame] | None = None, available_now: bool = True):
-    """After each micro-batch of new silver rows, refresh the gold tables from the silver table."""
-    spark = silver_stream.sparkSession
+    """After each micro-batch of new silver rows, refresh the gold tables from what ``silver()`` reads."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        refresh_gold(spark.read.parquet(silver_table), gold_root, as_of, seed)
+        refresh_gold(silver(), gold_root, as_of, seed)
 
     writer = silver_stream.select(F.lit(1).alias("_tick")).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", checkpoint)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.times import epoch_millis
 from txnlens.operators.enrich import ARRIVAL_ORDER
 from txnlens.operators.outliers import SIGMA
+from txnlens.sources import storage
 
 HISTORY_SCHEMA = "user_id string, n bigint, mean double, squares double, low double, high double"
 LOG_SCHEMA = ("source_partition int, source_offset bigint, transaction_id string, user_id string, "
@@ -111,4 +112,4 @@ def log_outliers(silver: DataFrame, tables: str, checkpoint: str, sigma: float =
 
 def outlier_log(spark: SparkSession, tables: str) -> DataFrame:
     """All outliers logged so far."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{tables}/outlier_log/batch_id=*")
+    return storage.read_if_any(spark, LOG_SCHEMA, f"{tables}/outlier_log/batch_id=*")
