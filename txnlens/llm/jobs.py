@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm import language, lines, mixing, packing, paragraphs, quality, simhash, substrings, vectors, warc
+from txnlens.llm import language, lines, mixing, packing, paragraphs, quality, simhash, substrings, token_files, vectors, warc
 from txnlens.llm.text import written
 from txnlens.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings of the same label that point almost the same way."""
     return vectors.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents as binary files and read every document back."""
+    return token_files.digest(token_files.write(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")))
