@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +40,19 @@ def test_round_trip(spark, vocabulary):
     assert sums == {i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, (_, ids) in want.items()}
 
 
+def test_cut_texts_give_the_ids_of_whole_ones(vocabulary):
+    """Texts made up from all kinds of characters that the split pattern tells apart."""
+    tokenizer, plain_tokenizer = token_files.ByteTokenizer(vocabulary), Tokenizer.from_file(vocabulary)
+    rng = np.random.default_rng(6)
+    parts = ["a", "Word", "7", "12", " ", " ", "  ", "\n", "\t", "\r\n", ".", ",", "'", "'s", "'LL", "\u00e9", "\u00a0", "\u3000", "\u2028",
+             "\u2014", "\u5b57", "\x00", "\x1c", "\x85", "\U0001f600", "_", "<|", "\u0663"]
+    for _ in range(300):
+        texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(40)] + [None]
+        flat, offsets = tokenizer.encode(pa.array(texts))
+        want = [plain_tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [flat[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == want
+
+
 def test_rows_without_or_with_the_same_id(spark, vocabulary):
     docs = spark.createDataFrame([(None, "a"), (None, "b c"), (7, "same"), (7, "same"), (7, None)], "doc_id long, text string")
     got = token_files.read(token_files.write(docs, vocabulary)).orderBy("start").collect()

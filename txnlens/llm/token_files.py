@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.text import slices, written
+from txnlens.llm.text import IS_SPACE, slices, utf8, written
 from txnlens.llm.warc import open_store
 from txnlens.sources import storage
 
@@ -39,21 +39,98 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2000   # the dictionary is trained on this many documents at most,
 SAMPLE_BYTES = 8 << 10    # with this much of each
 READ_ROWS = 2000
+CACHED_PIECES = 200_000
+
+WORD = np.zeros(256, dtype=bool)  # ASCII letters and digits
+WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+MAYBE_SPACE = np.zeros(256, dtype=bool)  # first and later bytes of characters that may be white space
+MAYBE_SPACE[[*range(0x80, 0xC0), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+class ByteTokenizer:
+    """Ids of whole texts from a byte-level tokenizer that splits at its usual pattern.
+
+    The pattern never joins some neighbours, such as a letter and a comma.  Texts are cut there;
+    each distinct piece is tokenised once and its ids are looked up from then on.  Texts with
+    special tokens, and all texts of other tokenizers, are tokenised whole.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        split = self.tokenizer.pre_tokenizer
+        self.cuttable = self.tokenizer.normalizer is None and type(split).__name__ == "ByteLevel" \
+            and split.use_regex and not split.add_prefix_space
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        new, model = [p for p in pieces if p not in self.known], self.tokenizer.model
+        for p in new:
+            if p.isascii() and p[p[:1] == b" ":].isalpha():  # the model's letter for a space is a G with a dot
+                self.known[p] = np.array([t.id for t in model.tokenize(p.decode().replace(" ", "\u0120"))], np.uint32).tobytes()
+        new = [p for p in new if p not in self.known]
+        self.known.update(zip(new, self._ids([p.decode() for p in new])))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one after another, and the n + 1 offsets of the texts."""
+        data, offsets = utf8(column)
+        whole = data.tobytes()
+        if not self.cuttable or any(s in whole for s in self.special):
+            ids = self._ids(column.fill_null("").to_pylist())
+            return np.frombuffer(b"".join(ids), np.uint32), np.cumsum([0] + [len(x) // 4 for x in ids])
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+        bounds = np.append(np.flatnonzero(self._cuts(data, offsets)), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
+                                       [None, pa.py_buffer(bounds), pa.py_buffer(whole)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = [self.known[p] for p in distinct]
+        length = np.array([len(x) for x in ids]) // 4
+        piece, first = pieces.indices.to_numpy(), np.cumsum(length) - length
+        ends = np.cumsum(length[piece])  # place of each piece's ids among all, then in the joined distinct ones
+        place = np.arange(ends[-1]) + np.repeat(first[piece] + length[piece] - ends, length[piece])
+        return np.frombuffer(b"".join(ids), np.uint32)[place], np.append(0, ends)[np.searchsorted(bounds, offsets)]
+
+    @staticmethod
+    def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Bytes before which the pattern always splits: not all such places, but most."""
+        space, word = IS_SPACE[data], WORD[data]
+        plain = (data < 128) & ~space
+        cut = np.zeros(len(data), bool)
+        # A word or mark ends before white space, a word also before a mark, a line break before either.
+        cut[1:] = (plain[:-1] & space[1:]) | (word[:-1] & plain[1:] & ~word[1:]) | (space[:-1] & (data[:-1] != 32) & plain[1:])
+        # The last white space before a word or mark stands alone or, a space, belongs to it.
+        ends = offsets[1:][offsets[1:] > 0] - 1
+        starts_word = plain | ((data >= 128) & ~MAYBE_SPACE[data])
+        before = np.append(starts_word[1:], False)
+        before[ends] = False
+        cut |= space & before
+        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return cut
 
 
 def encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids, n_tokens)``: the ids of each whole text and ``end_id``, two or four bytes each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [np.array([*e.ids, end_id], kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([x.tobytes() for x in ids], pa.binary()),
-                                   pa.array([len(x) for x in ids], pa.int64())], ["doc_id", "ids", "n_tokens"])
+        tokenizer = ByteTokenizer(tokenizer_path)
+        kind = np.dtype("<u2" if max(tokenizer.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        for batch in slices(batches, max_bytes=2 << 20):
+            flat, offsets = tokenizer.encode(batch.column("text"))
+            flat = np.insert(flat, offsets[1:], end_id).astype(kind)
+            offsets = offsets + np.arange(len(offsets))
+            ids = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
+                                        [None, pa.py_buffer(offsets * kind.itemsize), pa.py_buffer(flat)])
+            yield pa.record_batch([batch.column("doc_id"), ids.cast(pa.binary()), pa.array(np.diff(offsets))],
+                                  ["doc_id", "ids", "n_tokens"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(run, "doc_id long, ids binary, n_tokens long")
