@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.text import written
+from txnlens.llm.text import drawn, written
 
 SAMPLE_ROWS = 16_384    # the tree and the first bounds come from a sample of this many rows at most
 SPLITS = 8
@@ -196,8 +196,7 @@ class Index:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
-        self.sample = _columns(drawn)
+        self.sample = _columns(drawn(rows, SAMPLE_ROWS, "vec_id").toArrow())
         self.tree = tree = Tree(self.sample[2])
         shared = spark.sparkContext.broadcast(tree)
 

@@ -105,6 +105,13 @@ class SpanHash:
         return (self.sums[end] - self.sums[start]) * _powers[1][:len(self.sums)][start]
 
 
+def drawn(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """At most ``most`` rows, drawn by a hash of ``keys``; whole rows travel only once they are drawn."""
+    draw = F.xxhash64(*keys)
+    last = rows.select(draw.alias("draw")).orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+    return rows.where(draw <= F.lit(last)).limit(most)
+
+
 def small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
     """Mark a stored table for broadcast if its files are small; otherwise Spark joins by shuffle.
 

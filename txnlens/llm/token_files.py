@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.text import IS_SPACE, slices, utf8, written
+from txnlens.llm.text import IS_SPACE, drawn, slices, utf8, written
 from txnlens.llm.warc import open_store
 from txnlens.sources import storage
 
@@ -138,9 +138,8 @@ def encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
 
 def train_dictionary(tokens: DataFrame) -> bytes:
     """A compression dictionary from a bounded sample of the documents, drawn by hash."""
-    drawn = tokens.select(F.substring("ids", 1, SAMPLE_BYTES).alias("ids"), F.xxhash64("doc_id", "ids").alias("draw")) \
-        .orderBy("draw", "ids").limit(SAMPLE_DOCUMENTS).collect()
-    samples = [bytes(r["ids"]) for r in drawn]
+    sample = drawn(tokens, SAMPLE_DOCUMENTS, "doc_id", "n_tokens").select(F.substring("ids", 1, SAMPLE_BYTES)).collect()
+    samples = sorted(bytes(r[0]) for r in sample)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few ids to learn from: they are the dictionary themselves
