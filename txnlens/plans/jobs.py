@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from txnlens.functions.masking import mask_card, mask_card_strict, mask_ip, mask_name
 from txnlens.functions.rules import quality_score
 from txnlens.functions.times import as_of_time, ntz
-from txnlens.operators import (analysis, audit, batches, enrich, erasure, health, ingest, marts, outliers, profile,
-                               reconcile, stats, views)
+from txnlens.operators import (analysis, audit, batches, drift, enrich, erasure, habits, health, ingest, marts, outliers,
+                               profile, ranks, reconcile, rescore, rings, stats, summaries, views)
 from txnlens.plans.lake import DEFAULT_AS_OF, Lake
 from txnlens.sources import storage, tables
 
@@ -173,6 +173,20 @@ def merge_sources_to_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return _written(enrich.dedupe_sources(silver.select(*columns)), f"{out}/silver")
 
 
+def rescore_days(spark: SparkSession, root: str, dates=tuple(f"2024-01-{d}" for d in range(24, 31)),
+                 table: str | None = None) -> DataFrame:
+    """Apply the amount-only fraud rules to some days of the enriched table and report what changed.
+
+    The table lies at ``table``, partitioned by event date; one that isn't there yet starts with
+    the enriched rows of the message log.
+    """
+    folder = table or storage.new_folder(spark, "silver_by_day")
+    silver = rescore.by_day(_lake(spark, root).silver())
+    if not storage.exists(spark, folder):
+        storage.replace_partitions(silver, folder, rescore.DAY)
+    return rescore.rescore(spark, folder, silver.schema, dates)
+
+
 # --- gold -------------------------------------------------------------------------------------
 
 def daily_fraud_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -545,3 +559,73 @@ def hourly_fraud_spikes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def masking_exposure_audit(spark: SparkSession, root: str, roles=views.EXPORT_ROLES) -> DataFrame:
     """Count the personal values that each reader role can still read in full."""
     return views.exposure_audit(_lake(spark, root).silver(), roles)
+
+
+# --- watching and comparing -------------------------------------------------------------------
+
+def raw_profile_drift(spark: SparkSession, root: str, threshold: float = drift.THRESHOLD) -> DataFrame:
+    """Warn when a day's raw data looks different from that of the week before."""
+    return drift.profile_drift(_lake(spark, root).bronze_with_payload(), threshold=threshold)
+
+
+def feature_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlate transaction features by rank, so that a few huge amounts don't hide how they move."""
+    return ranks.rank_correlations(_lake(spark, root).silver())
+
+
+def fraud_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What the amount rule would catch, and at which price, for every possible threshold."""
+    typed = enrich.with_typed(_lake(spark, root).bronze_with_payload()).where("untyped_reason is null")
+    rows = enrich.positive_amounts(typed).select(
+        "source_partition", "source_offset", "transaction_id", "amount", F.col("is_fraud_simulated").alias("labelled"),
+        F.col("ingestion_timestamp").alias("bronze_ingestion_time"))
+    return ranks.threshold_curve(enrich.dedupe_transactions(rows))
+
+
+def busiest_sources(spark: SparkSession, root: str, share: float = 0.001, floor: float = 0.0005) -> DataFrame:
+    """Customers, devices, addresses and merchants behind more than ``share`` of all transactions."""
+    return summaries.busiest(_lake(spark, root).silver(), ("user_id", "device_id", "ip_address", "merchant"), share, floor)
+
+
+def rolling_week_report(spark: SparkSession, root: str, first="2024-01-01", last="2024-01-30") -> DataFrame:
+    """Active and returning customers and typical amounts of each week, from stored daily summaries."""
+    daily = _written(summaries.daily_summaries(_lake(spark, root).silver()), storage.new_folder(spark, "daily_sketches"))
+    return summaries.rolling_report(daily, first, last)
+
+
+def recent_habit_scores(spark: SparkSession, root: str, half_life: float = habits.HALF_LIFE_DAYS, days_per_run: int = 31,
+                        table: str | None = None) -> DataFrame:
+    """Score transactions against their customer's habits, which each run brings up to date.
+
+    Habits and scores lie at ``table``; days up to the last one that the habits know are done.  The
+    rest is taken ``days_per_run`` days at a time, which changes no score.
+    """
+    known = ("source_partition", "source_offset", "user_id", "amount", "timestamp")
+    rows = dedupe_transactions(spark, root).where("user_id is not null and timestamp is not null").select(*known)
+    rows = _written(rows, storage.new_folder(spark, "habit_rows"))
+    folder = table or storage.new_folder(spark, "habits")
+    run = F.floor(F.date_diff(F.to_date("timestamp"), F.lit("1970-01-01").cast("date")) / days_per_run)
+    for (number,) in rows.select(run.alias("run")).distinct().orderBy("run").collect():
+        kept = storage.read_snapshot(spark, f"{folder}/habits")
+        kept = spark.createDataFrame([], habits.SCHEMA) if kept is None else kept
+        done = kept.agg(F.max("day")).first()[0]
+        new = rows.where((run == number) & (F.lit(True) if done is None else F.to_date("timestamp") > F.lit(done)))
+        if new.isEmpty():
+            continue
+        parts = storage.checkpoint(habits.daily_parts(new, kept))
+        # Named by what the run builds on: one that is repeated after a failure replaces its own scores.
+        habits.scores(new, parts, half_life).write.mode("overwrite").parquet(f"{folder}/scores/after={done or 'start'}")
+        storage.write_snapshot(habits.updated(parts, half_life), f"{folder}/habits")
+    return storage.read_if_any(spark, habits.SCORE_SCHEMA, f"{folder}/scores/after=*")
+
+
+def fraud_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Rings of customers who share registered details, and what each cost in fraud; writes their members."""
+    links = rings.shared_details(tables.read_table(spark, root, tables.ACCOUNT_DETAILS))
+    members = _written(rings.rings(links), storage.new_folder(spark, "ring_members"))
+    return rings.ring_report(members, dedupe_transactions(spark, root))
+
+
+def unmasked_reads(spark: SparkSession, root: str, exempt=views.EXEMPT_ROLES) -> DataFrame:
+    """Who read personal data without masks, by user, role and layer."""
+    return audit.unmasked_reads(tables.read_query_history(spark, root), exempt)

@@ -99,6 +99,17 @@ def append_table(df: DataFrame, table_dir: str) -> None:
     df.write.mode("append").parquet(table_dir)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def replace_partitions(df: DataFrame, table_dir: str, by: str) -> None:
+    """Replace the partitions of a table that ``df`` has rows for; all others keep their files."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(table_dir)
+    df.sparkSession.catalog.refreshByPath(table_dir)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder; callers pass only folders that the same run has written."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

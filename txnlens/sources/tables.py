@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MESSAGES = "txn_messages"
+ACCOUNT_DETAILS = "account_details"
+ENRICH_LOG = "enrich_log"
 FLUSH_BATCHES = "flush_batches"
 QUERY_HISTORY = "query_history"
 DAILY_SUMMARY = "daily_summary_prior"
@@ -18,6 +20,7 @@ LOCATION_RISK = "location_risk_prior"
 MESSAGE_SCHEMA = (
     "msg_offset bigint, topic_partition int, msg_key string, msg_value binary, received_at timestamp_ntz"
 )
+ENRICH_LOG_SCHEMA = "msg_offset bigint, topic_partition int, processed_at timestamp_ntz"
 QUERY_LOG_SCHEMA = (
     "query_id bigint, user_name string, role_name string, query_text string, start_time timestamp_ntz, "
     "rows_produced bigint, execution_status string, execution_time bigint"
