@@ -123,9 +123,9 @@ def random_message(rng):
         ("user_id", ["USER_000001", "user_000002", None]),
         ("amount", [15000.5, -3, 0, 0.49, 0.495, 0.5, 5_000_000, 50_000_000, 50_000_000.49, 50_000_000.5,
                     "120.75", "-5", "abc", True, False, None, 1e20, 60_000_000, {"x": 1}]),
-        ("timestamp", ["2024-01-15T10:30:00", "2024-01-15 10:30", "2024-01-15", "2024", "soon",
-                       "2024-01-15T10:30:00+07:00", "2024-03-20T00:00:00", "2024-01-30T23:59:59", None, 20240115,
-                       "2024-02-30T00:00:00", "2024-01-15T10:30:00.1234567"]),
+        ("timestamp", ["2024-01-09T08:15:00", "2024-01-09 08:15", "2024-01-09", "2024", "soon",
+                       "2024-01-09T08:15:00+07:00", "2024-03-20T00:00:00", "2024-01-30T23:59:59", None, 20240109,
+                       "2024-02-30T00:00:00", "2024-01-09T08:15:00.1234567"]),
         ("location", ["Jakarta", "jakarta", " Bandung", "", None, "Kota Lama"]),
         ("is_fraud_simulated", [True, False, "TRUE", "yes", None, 1]),
     ]:

@@ -39,11 +39,11 @@ def test_amount_rules(spark):
 
 def test_timestamp_rules(spark):
     bad = [payload(timestamp=...), payload(timestamp=None), payload(timestamp="2024"),
-           payload(timestamp="2024-01-15T10:30:00+07:00"), payload(timestamp=20240115),
-           payload(timestamp="2024-01-15T10:30:00.1234567")]
+           payload(timestamp="2024-01-09T08:15:00+07:00"), payload(timestamp=20240109),
+           payload(timestamp="2024-01-09T08:15:00.1234567")]
     assert flags_of(spark, bad) == [{"timestamp": "INVALID_FORMAT"}] * 6
-    good = [payload(timestamp="2024-01-15"), payload(timestamp=AS_OF), payload(timestamp="2024-01-15 10:30"),
-            payload(timestamp="2024-01-15T10:30:00.123456")]
+    good = [payload(timestamp="2024-01-09"), payload(timestamp=AS_OF), payload(timestamp="2024-01-09 08:15"),
+            payload(timestamp="2024-01-09T08:15:00.123456")]
     assert flags_of(spark, good) == [{}] * 4
 
 
@@ -68,7 +68,7 @@ def test_dead_letters_keep_bytes_and_untypeable_rows(spark):
 
 
 def test_latency_and_stats(spark):
-    values = [payload(timestamp="2024-01-15T10:30:00"), payload(timestamp="2024-01-15T10:30:02"),
+    values = [payload(timestamp="2024-01-09T08:15:00"), payload(timestamp="2024-01-09T08:15:02"),
               payload(timestamp="soon"), b"[1]"]
     parsed = ingest.parse_messages(messages(spark, values))
     lat = [r["latency_ms"] for r in ingest.ingest_latency(ingest.accepted(parsed)).orderBy("msg_offset").collect()]
@@ -128,7 +128,7 @@ def test_amount_only_scoring_uses_unrounded_amount(spark):
 
 
 def test_encode_round_trip(spark):
-    values = [payload(amount=12.5, timestamp="2024-01-15T10:30:00.000001"), payload(name=None)]
+    values = [payload(amount=12.5, timestamp="2024-01-09T08:15:00.000001"), payload(name=None)]
     typed = enrich.with_typed(ingest.accepted(ingest.parse_messages(messages(spark, values))))
     enc = ingest.encode_transactions(typed)
     back = enc.select(F.col("msg_offset"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"),

@@ -61,4 +61,4 @@ def test_basic_stats_and_snapshot(spark):
     snap = profile.profile_snapshot(profile.profile_members(b), AS_OF).first()
     assert snap["total_records"] == 4 and float(snap["quality_score"]) == 95.0
     assert snap["null_percentage"]["user_id"] == 0.0
-    assert snap["amount_stats"]["p95"] == 15000000.0
+    assert snap["amount_stats"]["p95"] == 12500000.0

@@ -382,19 +382,21 @@ def erase_user_data(spark: SparkSession, root: str, user_ids=("USER_987654",), t
 
     The tables lie in the folder ``tables_at``; one that isn't there yet starts with the rows that
     the message log gives it.  Returns how many rows each had, lost and kept.  Readers see the new
-    snapshot at once; the storage's own clean-up must remove the replaced one.
+    snapshot at once.  Replaced snapshots still hold the erased rows: those that this run wrote are
+    deleted, the paths of older ones are logged for the storage's own clean-up.
     """
     lake = _lake(spark, root)
     base = (tables_at or storage.new_folder(spark, "erasure")).rstrip("/")
-    gone = _written(erasure.messages_of(lake.parsed(), user_ids), storage.new_folder(spark, "erased_messages"))
+    erased = storage.new_folder(spark, "erased_messages")
+    gone = _written(erasure.messages_of(lake.parsed(), user_ids), erased)
     starts = {
         "bronze": lake.bronze, "dead_letters": lambda: ingest.dead_letters(lake.parsed()), "silver": lake.silver,
         "outlier_log": lambda: outliers.outlier_log_rows(outliers.outliers(_scores(spark, root)), lake.as_of)}
     report = []
     for name, start in starts.items():
         folder = f"{base}/{name}"
-        if storage.latest_snapshot(spark, folder) is None:
-            storage.write_snapshot(start(), folder)
+        replaced = storage.latest_snapshot(spark, folder)
+        own = storage.write_snapshot(start(), folder) if replaced is None else None
         table = storage.read_snapshot(spark, folder)
         if name == "outlier_log":  # only rows with a user are ever outliers
             left = table.where(~erasure.is_listed(F.col("user_id"), user_ids))
@@ -405,6 +407,11 @@ def erase_user_data(spark: SparkSession, root: str, user_ids=("USER_987654",), t
         storage.write_snapshot(left, folder)
         before, after = table.count(), storage.read_snapshot(spark, folder).count()
         report.append((name, before, before - after, after))
+        if own is not None:
+            storage.delete_folder(spark, own)
+        elif after < before:
+            _log.warning("erased customers' rows are still in the replaced snapshot %s", replaced)
+    storage.delete_folder(spark, erased)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_erased bigint, rows_left bigint")
 
 
