@@ -3,10 +3,17 @@
 Each stage takes the session, the documents that the stage before kept and the input folder.
 All but the last return documents with their columns; the last returns where each piece of each
 document lies in the packed sequences.
+
+Null and empty texts have no language and leave with the first stage.  Rows that share a doc_id are
+separate documents to it and to packing; the stages between treat them alike.  Further columns are
+carried along under any name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +23,23 @@ from txnlens.llm.text import small, written
 from txnlens.sources.tables import read_table
 
 
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """Let ``stage`` carry further columns along even if they are named like one that it adds itself."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {c: f"_further_{k}" for k, c in enumerate(docs.columns) if c not in DOCUMENT}
+        done = stage(spark, docs.withColumnsRenamed(aside) if aside else docs, sf_dir)
+        return done.withColumnsRenamed({v: k for k, v in aside.items()}) if aside else done
+
+    return run_stage
+
+
+@any_columns
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages that the labelled documents teach.
 
@@ -25,12 +49,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < 8)).select(*docs.columns)
 
 
+@any_columns
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that repeat an earlier one out of the texts."""
     cleaned = lines.remove_lines(docs, lines.repeated_lines(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@any_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs)
@@ -38,6 +64,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(small(extra), "doc_id", "left_anti").select(*docs.columns)
 
 
+@any_columns
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its target share of the words."""
     mixed = mixing.mix(written(mixing.sizes(docs), "mix-sizes")).where("copies > 0").select("doc_id", "source", "copies")
