@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from txnlens.llm.text import written
 
@@ -21,3 +23,14 @@ def test_empty_table(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir)
         assert docs.count() == 0
+
+
+def test_stages_carry_any_further_columns(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    names = ["copies", "copy", "lang_pred", "lines_removed", "component_id", "size"]
+    marked = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        plain, got = stage(spark, docs, data_dir), stage(spark, marked, data_dir)
+        assert got.columns == marked.columns
+        assert all(r[name] == f"{name}{r['doc_id']}" for r in got.collect() for name in names)
+        assert sorted(r[0] for r in got.select("doc_id").collect()) == sorted(r[0] for r in plain.select("doc_id").collect())

@@ -137,7 +137,7 @@ def train(labelled: DataFrame, texts_per_language: int = TRAIN_TEXTS) -> Model:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or lang are left out.
 
     About ``texts_per_language`` whole texts of each language are used, picked by a hash of
-    ``doc_id``, so the model's size doesn't grow with the corpus.
+    ``doc_id``, or of the text of a row without one, so the model's size doesn't grow with the corpus.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -146,7 +146,8 @@ def train(labelled: DataFrame, texts_per_language: int = TRAIN_TEXTS) -> Model:
     parts = 1 << 30
     share = F.create_map(*[F.lit(x) for lang, n in totals.items()
                            for x in (lang, min(parts, parts * texts_per_language // n + 1))])
-    picked = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share[F.col("lang")]).select("text", "lang")
+    draw = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    picked = rows.where(F.pmod(draw, F.lit(parts)) < share[F.col("lang")]).select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
