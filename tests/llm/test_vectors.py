@@ -85,3 +85,17 @@ def test_nothing_to_link(spark):
     got = vectors.near_duplicates(spark.createDataFrame([(None, 1, [1.0], None, None), (4, 1, [1.0], None, None)], SCHEMA))
     assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"], r["kept"]) for r in got.collect()) == [
         (0, 1, 4, False), (4, 1, 4, True)]
+
+
+def test_compared_pairs_grow_slower_than_the_square_of_the_table(spark):
+    rng = np.random.default_rng(6)
+    share = []
+    for n in (2_000, 8_000, 32_000):
+        x = rng.normal(size=(n, 32))
+        rows = spark.createDataFrame([(i, "a", 1, v) for i, v in enumerate(x.tolist())],
+                                     "node long, label string, n long, embedding array<double>")
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        pivots = vectors.spread(unit[:4 * (32 + 2 * int(n ** 0.5))], 32 + 2 * int(n ** 0.5))
+        groups = vectors.deal(vectors.nearest_pivots(rows, pivots)).groupBy("group").count()
+        share.append(groups.selectExpr("sum(count * (count - 1) / 2)").first()[0] / (n * (n - 1) / 2))
+    assert share[2] < share[1] / 2 < share[0] / 4

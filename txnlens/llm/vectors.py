@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-Each vector is described by its nearest reference points (pivots) and listed under each of them;
-those that share a pivot are compared by exact cosine.  Pivots lie well apart, so that a dense
+Each vector is described by its nearest reference points (pivots) in order of nearness, and listed
+under every two of them in that order.  Vectors with two pivots in common that come in the same
+order meet in such a list and are compared by exact cosine.  Pivots lie well apart, so that a dense
 group of vectors has few of them and its members share them.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.llm import links
-from txnlens.llm.text import written
+from txnlens.llm.text import small, written
 
 MIN_COSINE = 0.98
 NEAREST = 6
@@ -70,8 +71,8 @@ def spread(candidates: np.ndarray, most: int, min_cosine: float = MIN_COSINE) ->
     return candidates[chosen]
 
 
-def pivot_lists(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``distinct`` rows under each of their nearest pivots: adds ``pivot`` and the ascending list ``pivots``."""
+def nearest_pivots(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``distinct`` rows with ``pivots``, the numbers of their nearest pivots, nearest first."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,50 +82,87 @@ def pivot_lists(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
                 near = np.empty((batch.num_rows, k), np.int32)
                 for a in range(0, batch.num_rows, 1000):
                     dots = _matrix(batch.column("embedding").slice(a, 1000)) @ shared.value.T
-                    near[a:a + 1000] = np.sort(np.argsort(-dots, axis=1, kind="stable")[:, :k], axis=1)
+                    near[a:a + 1000] = np.argsort(-dots, axis=1, kind="stable")[:, :k]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, k), pa.int32()), pa.array(near.ravel()))
                 yield pa.record_batch([*batch.columns, lists], [*batch.schema.names, "pivots"])
 
     schema = "node long, label string, n long, embedding array<double>, pivots array<int>"
-    return distinct.select("node", "label", "n", "embedding").mapInArrow(run, schema) \
-        .withColumn("pivot", F.explode("pivots"))
+    return distinct.select("node", "label", "n", "embedding").mapInArrow(run, schema)
 
 
-def compare(lists: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def ordered_pairs(near: np.ndarray) -> np.ndarray:
+    """The lists of each row of pivots: a number for every two of them, in their order.
+
+    So few pivots that each vector has them all tell nothing apart, and give one list for all.
+    """
+    if near.shape[1] < NEAREST:
+        return np.zeros((len(near), 1), np.int32)
+    first, second = np.triu_indices(near.shape[1], 1)
+    return near[:, first] * MAX_PIVOTS + near[:, second]
+
+
+def deal(described: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Where each vector is compared: ``(node, list, group, own, low, high)``.
+
+    Lists of one vector are left out.  Long lists are dealt to blocks, and each pair of blocks is
+    a group of its own, so memory stays bounded and no pair is lost.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lists = ordered_pairs(batch.column("pivots").flatten().to_numpy().reshape(batch.num_rows, -1))
+                row = pa.array(np.repeat(np.arange(batch.num_rows), lists.shape[1]))
+                yield pa.record_batch([batch.column("node").take(row), batch.column("label").take(row), pa.array(lists.ravel())],
+                                      ["node", "label", "list"])
+
+    listed = written(described.select("node", "label", "pivots").mapInArrow(run, "node long, label string, list int"),
+                     "vectors-lists")
+    blocks = written(listed.groupBy("label", "list").agg(F.count("*").alias("rows")).where("rows > 1").select(
+        "label", "list", F.ceil(F.col("rows") / block_rows).alias("blocks")), "vectors-blocks")
+    return listed.join(small(blocks), ["label", "list"]) \
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")) \
+        .select("node", "list", F.xxhash64("label", "list", "low", "high").alias("group"), "own", "low", "high")
+
+
+def compare(described: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(node, root, n_links)``: vectors linked to each node in a list, and links that connect them.
 
-    A pair counts only under the first pivot that both share.  Long lists are dealt to blocks
-    and each pair of blocks is compared on its own, so memory stays bounded and no pair is lost.
+    A pair counts only in the first list that both share.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in links.sorted_groups(batches, "group", 1 << 40):
             group = rows["group"].to_numpy()
             starts = np.append(links.group_starts(group), len(group))
-            node, n, pivot = (rows[c].to_numpy() for c in ("node", "n", "pivot"))
+            node, n, current = (rows[c].to_numpy() for c in ("node", "n", "list"))
             own, low, high = (rows[c].to_numpy() for c in ("own", "low", "high"))
             vectors, pivots = rows["embedding"].combine_chunks(), rows["pivots"].combine_chunks()
             if isinstance(vectors, pa.ChunkedArray):
                 vectors, pivots = vectors.chunk(0), pivots.chunk(0)
-            near = pivots.flatten().to_numpy().reshape(len(node), -1)
+            unit = _matrix(vectors)
+            lists = np.sort(ordered_pairs(pivots.flatten().to_numpy().reshape(len(node), -1)), axis=1)
             found = []
             for s, e in zip(starts[:-1], starts[1:]):
                 if e - s < 2:
                     continue
-                unit = _matrix(vectors.slice(s, e - s))
-                close = np.triu(unit @ unit.T >= min_cosine, 1)
+                close = np.triu(unit[s:e] @ unit[s:e].T >= min_cosine, 1)
                 if low[s] != high[s]:
                     close &= own[s:e, None] != own[None, s:e]
                 i, j = np.nonzero(close)
-                earlier = near[s:e, :(near[s:e] < pivot[s]).sum(axis=1).max()]
-                real = np.ones(len(i), bool)
-                for a in range(0, len(i) if earlier.size else 0, PAIRS_AT_ONCE):
-                    x, y = earlier[i[a:a + PAIRS_AT_ONCE]], earlier[j[a:a + PAIRS_AT_ONCE]]
-                    for column in x.T:
-                        real[a:a + PAIRS_AT_ONCE] &= ~((column[:, None] == y) & (y < pivot[s])).any(axis=1)
-                if not real.any():
+                if not len(i):
                     continue
-                i, j = i[real], j[real]
+                earlier = lists[s:e, :(lists[s:e] < current[s]).sum(axis=1).max()]
+                real = []
+                for a in range(0, len(i), PAIRS_AT_ONCE):
+                    left = np.arange(a, min(a + PAIRS_AT_ONCE, len(i)))
+                    for column in earlier.T:
+                        x = column[i[left]]
+                        left = left[~((x[:, None] == earlier[j[left]]).any(axis=1) & (x < current[s]))]
+                    real.append(left)
+                i, j = i[np.concatenate(real)], j[np.concatenate(real)]
                 label = np.arange(e - s)
                 links.merge_labels(label, i, j)
                 count = np.bincount(i, n[s + j], e - s) + np.bincount(j, n[s + i], e - s)
@@ -133,15 +171,8 @@ def compare(lists: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int =
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["node", "root", "n_links"])
 
-    size = F.size("embedding")
-    blocks = lists.groupBy("label", size.alias("size"), "pivot").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    dealt = lists.withColumn("size", size).join(blocks, ["label", "size", "pivot"]) \
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    grouped = dealt.select(F.xxhash64("label", "size", "pivot", "low", "high").alias("group"), "node", "n", "pivot", "own",
-                           "low", "high", "embedding", "pivots")
-    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "node long, root long, n_links long")
+    met = deal(described, block_rows).join(described.drop("label"), "node")
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, "node long, root long, n_links long")
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -164,7 +195,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_ro
         same = distinct.where(F.size("embedding") == size)
         pivots = [r["embedding"] for r in drawn if r["size"] == size] or [same.select("embedding").first()[0]]
         pivots = spread(_matrix(pa.array(pivots, pa.list_(pa.float64()))), wanted, min_cosine)
-        found.append(written(compare(written(pivot_lists(same, pivots), "vectors-lists"), min_cosine, block_rows),
+        found.append(written(compare(written(nearest_pivots(same, pivots), "vectors-pivots"), min_cosine, block_rows),
                              "vectors-links"))
     if not found:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
