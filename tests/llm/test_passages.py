@@ -82,3 +82,10 @@ def test_odd_rows(spark):
     assert lines.remove_lines(docs, lines.repeated_lines(docs)).where("doc_id is null").first()["text"] == ""
     assert lines.repeated_lines(docs.limit(0)).count() == 0
     assert paragraphs.repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_keep_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "a line that repeats", None, None), (None, "a line that repeats\nred", None, None),
+                                  (None, "a clean line\nblue", None, None)], SCHEMA)
+    got = lines.remove_lines(docs, lines.repeated_lines(docs)).collect()
+    assert sorted((r["text"], r["lines_removed"]) for r in got) == [("a clean line\nblue", 0), ("a line that repeats", 0), ("red", 1)]

@@ -34,3 +34,10 @@ def test_stages_carry_any_further_columns(spark, data_dir):
         assert got.columns == marked.columns
         assert all(r[name] == f"{name}{r['doc_id']}" for r in got.collect() for name in names)
         assert sorted(r[0] for r in got.select("doc_id").collect()) == sorted(r[0] for r in plain.select("doc_id").collect())
+
+
+def test_near_copies_without_an_id_go(spark, data_dir):
+    text = " ".join(f"word{k}" for k in range(300))
+    docs = spark.createDataFrame([(7, text), (None, text), (None, "quite another text of a few words")], "doc_id long, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, data_dir).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:5]) for r in left) == [(0, "quite"), (7, "word0")]

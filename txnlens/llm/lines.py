@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from txnlens.llm import links, passages
 from txnlens.llm.passages import SIMILARITY
-from txnlens.llm.text import slices, small, written
+from txnlens.llm.text import NAMELESS, row_id, slices, small, written
 
 def token_rarity(counts: DataFrame) -> np.ndarray:
     """Magnitude of each token count of the whole corpus, from the parts that ``places`` stored."""
@@ -98,12 +98,14 @@ def earlier_match(starts: np.ndarray, n: int, close) -> np.ndarray:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lines)``: the numbers of the lines to remove from each document that has any.
+    """``(row_id, doc_id, lines)``: the numbers of the lines to remove from each document that has any.
 
     A line goes if an earlier one, by doc_id and then line number, is similar; null ids come last.
     Lines without a word stay.  Rows with the same doc_id count as the same place, so equal lines
-    at the same number of such rows don't remove each other.
+    at the same number of such rows don't remove each other.  Rows without doc_id are told apart
+    by their texts (see ``text.row_id``); equal ones count as the same place.
     """
+    docs = docs.select(row_id().alias("doc_id"), "text")
     places, counts = passages.places(docs, "line-places")
     index = prefix_index(docs, token_rarity(counts))
     groups = written(passages.candidate_groups(index, "line-candidates", _possible), "line-groups")
@@ -112,15 +114,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "line")
     firsts = places.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     gone = written(firsts.join(similar, "class", "left").where("n > 1 or later"), "line-removals")
-    return places.join(gone, "class").where(F.col("later").isNotNull() | (place > F.col("first"))) \
-        .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    found = places.join(gone, "class").where(F.col("later").isNotNull() | (place > F.col("first"))) \
+        .groupBy(F.col("doc_id").alias("row_id")).agg(F.collect_set("line").alias("lines"))
+    return found.select("row_id", F.when(F.col("row_id") < NAMELESS, F.col("row_id")).alias("doc_id"), "lines")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Take lines (numbers per doc_id) out of ``text``; adds ``lines_removed``, replacing such a column."""
+    """Take lines (numbers per row_id) out of ``text``; adds ``lines_removed``, replacing such a column."""
     docs = docs.drop("lines_removed")
-    marked = docs.join(small(written(lines.withColumnsRenamed({"doc_id": "_id", "lines": "_lines"}), "lines-to-remove")),
-                       docs["doc_id"].eqNullSafe(F.col("_id")), "left").drop("_id")
+    gone = lines.select(F.col("row_id").alias("_id"), F.col("lines").alias("_lines"))
+    marked = docs.join(small(written(gone, "lines-to-remove")), row_id() == F.col("_id"), "left").drop("_id")
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

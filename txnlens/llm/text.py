@@ -12,13 +12,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.sources import storage
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+NAMELESS = 1 << 62  # least number for a row without doc_id
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -33,6 +34,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_id() -> Column:
+    """``doc_id``, or for a row without one a number from 2**62 up that stands for its text.
+
+    Rows without doc_id so stay apart unless their texts are equal, and come after the others.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"),
+                      F.shiftrightunsigned(F.xxhash64(F.col("text").cast("string")), 2) + F.lit(NAMELESS))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a text column holds about ``max_bytes`` (or one row) each.
