@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnlens.llm import language, lines, mixing, packing, simhash
 from txnlens.llm.jobs import tokenizer_file
-from txnlens.llm.text import small, written
+from txnlens.llm.text import row_id, small, written
 from txnlens.sources.tables import read_table
 
 
@@ -58,10 +58,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @any_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    extra = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(small(extra), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Documents without an id come last.  Where the first of a group shares its id with others, or has
+    none and equals others, these stay too.
+    """
+    groups = simhash.near_duplicates(docs.select(row_id().alias("doc_id"), "text"))
+    extra = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct(), "near-duplicates")
+    return docs.join(small(extra), row_id() == F.col("_extra"), "left_anti").select(*docs.columns)
 
 
 @any_columns
