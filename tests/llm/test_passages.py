@@ -89,3 +89,46 @@ def test_rows_without_an_id_keep_their_own_lines(spark):
                                   (None, "a clean line\nblue", None, None)], SCHEMA)
     got = lines.remove_lines(docs, lines.repeated_lines(docs)).collect()
     assert sorted((r["text"], r["lines_removed"]) for r in got) == [("a clean line\nblue", 0), ("a line that repeats", 0), ("red", 1)]
+
+
+def test_passages_inside_longer_paragraphs(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(900)}" for _ in range(n)]
+    shared = [text(n) for n in (50, 50, 55, 70, 120)] + [text(12)]
+    rows = []
+    for i in range(60):
+        parts = [text(rng.randint(60, 150)) for _ in range(rng.randint(1, 3))]
+        for p in parts[:2]:
+            at = rng.randrange(len(p))
+            p[at:at] = rng.choice(shared)
+        rows.append((i, "\n".join(map(" ".join, parts)), None, None))
+    long = " ".join(text(30_000))
+    rows += [(100, long, None, None), (None, "x " * 70 + long[:2000], None, None), (102, None, None, None), (103, "", None, None)]
+    flat = [((d is None, d or 0, k), x.split()) for d, t, *_ in rows for k, x in enumerate((t or "").split("\n"))]
+    runs = {p: {tuple(w[i:i + 50]) for i in range(len(w) - 49)} for p, w in flat}
+    seen, want = set(), set()
+    for p in sorted(runs):
+        if runs[p] & seen:
+            want.add(p)
+        seen |= runs[p]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = paragraphs.repeated_paragraphs(docs)
+    assert whole.count() == 0
+    words, got = dict(flat), set()
+    for r in paragraphs.repeated_passages(docs, whole).collect():
+        here = (r["doc_id"] is None, r["doc_id"] or 0, r["paragraph"])
+        kept = (r["kept_doc_id"] is None, r["kept_doc_id"] or 0, r["kept_paragraph"])
+        passage = words[here][r["first_word"]:r["first_word"] + r["words"]]
+        assert kept < here and len(passage) >= 20 and " ".join(passage) in " ".join(words[kept])
+        got.add(here)
+    assert got == want and len(want) > 40
+    assert paragraphs.repeated_passages(docs.limit(0), whole).count() == 0
+
+
+def test_passages_leave_removed_paragraphs_out(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, None, None), (2, text, None, None),
+                                  (3, " ".join(f"n{i}" for i in range(60)) + " " + text, None, None)], SCHEMA)
+    whole = paragraphs.repeated_paragraphs(docs)
+    assert [r["doc_id"] for r in whole.collect()] == [2]
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in paragraphs.repeated_passages(docs, whole).collect()} == {(3, 1)}

@@ -51,8 +51,10 @@ def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """The paragraphs that repeat an earlier one, with the one that stays."""
-    return paragraphs.repeated_paragraphs(read_table(spark, root, "documents"))
+    """The paragraphs, and the long passages inside others, that repeat an earlier one, with the one that stays."""
+    docs = read_table(spark, root, "documents")
+    whole = written(paragraphs.repeated_paragraphs(docs), "repeated-paragraphs")
+    return whole.withColumn("first_word", F.lit(0).cast("long")).unionByName(paragraphs.repeated_passages(docs, whole))
 
 
 def repeated_substrings_removed(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,8 @@ class Passages:
         return tokens[new], np.searchsorted(number[new], np.arange(len(chosen) + 1))
 
 
-def passages(column: pa.Array) -> Passages:
+def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the line and the hash of every word of some texts."""
     data, offsets = utf8(column)
     inside = ~IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -70,7 +71,11 @@ def passages(column: pa.Array) -> Passages:
     breaks = np.flatnonzero(data == 10)
     text = np.searchsorted(offsets, starts, "right") - 1
     line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[text])
-    word = SpanHash(data)(starts, ends)
+    return text, line, SpanHash(data)(starts, ends)
+
+
+def passages(column: pa.Array) -> Passages:
+    text, line, word = words(column)
     first = np.ones(len(word), bool)
     first[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
     head = np.flatnonzero(first)

@@ -98,6 +98,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the first smallest of each ``width`` neighbouring values."""
+    at, low, have = np.arange(len(values), dtype=np.int32), values, 1
+    while have < width:
+        step = min(have, width - have)
+        left, right = low[:-step], low[step:]
+        later = right < left
+        at, low = np.where(later, at[step:], at[:-step]), np.where(later, right, left)
+        have += step
+    return at
+
+
 class SpanHash:
     """64-bit hashes of any spans of a byte buffer, each in constant time."""
 
