@@ -23,6 +23,13 @@ def test_reconcile_counts_and_rates(spark):
     assert health.reconcile_layers(msgs, bronze, silver, target=0).first()["success_rate"] == 0.0
 
 
+def test_latency_join_never_broadcasts_the_raw_table(spark):
+    _, bronze, silver = layers(spark)
+    joined = health.layer_latency(bronze, silver)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 4  # two copies of an id in either table
+
+
 def test_sla_boundary_and_empty(spark):
     rows = [(f"T{i}", 0, i, 0, i, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 2000) for i in range(3)]
     latest = spark.createDataFrame(rows, "transaction_id string, bronze_partition int, bronze_offset bigint, "
