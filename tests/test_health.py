@@ -28,6 +28,9 @@ def test_latency_join_never_broadcasts_the_raw_table(spark):
     joined = health.layer_latency(bronze, silver)
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 4  # two copies of an id in either table
+    quantiles = health.approx_latency_quantiles(joined)
+    assert "Broadcast" not in quantiles._jdf.queryExecution().executedPlan().toString()
+    assert quantiles.first()["row_count"] == 4
 
 
 def test_sla_boundary_and_empty(spark):
