@@ -138,3 +138,11 @@ def test_encode_round_trip(spark):
     assert sorted(map(tuple, typed.select("msg_offset", *cols).collect())) == sorted(
         map(tuple, retyped.select("msg_offset", *cols).collect()))
     assert b'"name"' not in bytes(enc.orderBy("msg_offset").collect()[1]["value"])
+
+
+def test_event_time_is_parsed_once_per_message(spark):
+    msgs = messages(spark, [payload()])
+    parsed = ingest.parse_messages(msgs)
+    bronze = spark.createDataFrame([], ingest.to_bronze(parsed, AS_OF).schema)
+    for rows in (ingest.message_outcomes(msgs, AS_OF), ingest.ingest_counters(parsed), enrich.enrichment_outcomes(bronze, AS_OF)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count(r"^\d{4}-") == 1
