@@ -8,6 +8,7 @@ from helpers import messages, payload
 from txnlens.operators import enrich, ingest
 from txnlens.streaming import enrich as s_enrich
 from txnlens.streaming import ingest as s_ingest
+from txnlens.streaming import jobs
 
 AS_OF = "2024-01-30 23:59:59"
 
@@ -117,3 +118,12 @@ def test_running_counters(spark, scratch):
     want = ingest.ingest_stats(msgs).first()
     assert (seen[-1]["consumed"], seen[-1]["errors"]) == (want["consumed"], want["errors"]) == (35, 3)
     assert abs(seen[-1]["avg_latency_ms"] - want["avg_latency_ms"]) < 1e-9
+
+
+def test_lanes_share_the_log_without_loss(spark, scratch):
+    rows = messages(spark, values())
+    rows.write.parquet(f"{scratch}/txn_messages.parquet")
+    ingested = jobs.stream_bronze_ingest(spark, scratch, AS_OF, max_per_batch=5, lanes=3)
+    assert sorted(r["source_offset"] for r in ingested.collect()) == [i for i in range(35) if i not in (30, 31, 32)]
+    landed = s_ingest.land_lanes(rows, f"{scratch}/lanes", 3, 5)
+    assert len(landed) == 3 and sum(spark.read.parquet(lane).count() for lane in landed) == 35
