@@ -127,3 +127,6 @@ def test_lanes_share_the_log_without_loss(spark, scratch):
     assert sorted(r["source_offset"] for r in ingested.collect()) == [i for i in range(35) if i not in (30, 31, 32)]
     landed = s_ingest.land_lanes(rows, f"{scratch}/lanes", 3, 5)
     assert len(landed) == 3 and sum(spark.read.parquet(lane).count() for lane in landed) == 35
+    stats = jobs.stream_ingest_stats(spark, scratch, max_per_batch=5, lanes=3).first()
+    want = ingest.ingest_stats(rows).first()
+    assert tuple(stats)[:2] == tuple(want)[:2] == (35, 3) and abs(stats[2] - want[2]) < 1e-9
