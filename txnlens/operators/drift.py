@@ -43,10 +43,14 @@ def profile_drift(bronze: DataFrame, days: int = 7, threshold: float = THRESHOLD
     rows = bronze_payload(bronze).select(
         F.to_date("ingestion_timestamp").alias("day"), *[_text(f).alias(f) for f in TEXT_FIELDS],
         P.amount_number(F.col("payload")).alias("amount"))
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in TEXT_FIELDS])
-    texts = rows.select("day", F.inline(fields))
-    amounts = rows.where("amount is not null").select("day", F.lit("amount").alias("field"), F.col("amount").alias("value"))
-    texts, amounts = (storage.checkpoint(x.groupBy("day", "field", "value").agg(F.count(F.lit(1)).alias("n"))) for x in (texts, amounts))
+    none = F.lit(None)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text"), none.cast("double").alias("number")) for f in TEXT_FIELDS],
+                     F.struct(F.lit("amount").alias("field"), none.cast("string").alias("text"), F.col("amount").alias("number")))
+    # Texts and amounts are counted together, so that each message is parsed only once.
+    counts = storage.checkpoint(rows.select("day", F.inline(fields)).where("field != 'amount' or number is not null")
+                                .groupBy("day", "field", "text", "number").agg(F.count(F.lit(1)).alias("n")))
+    is_amount = F.col("field") == F.lit("amount")
+    texts, amounts = (counts.where(kind).select("day", "field", F.col(c).alias("value"), "n") for c, kind in (("text", ~is_amount), ("number", is_amount)))
     dates = texts.where(F.col("field") == TEXT_FIELDS[0]).select(F.col("day").alias("profile_date")).distinct()
     key = ["profile_date", "field"]
     totals = [F.sum("today").alias("all_today"), F.sum("earlier").alias("all_earlier")]
