@@ -33,6 +33,13 @@ def test_latency_join_never_broadcasts_the_raw_table(spark):
     assert quantiles.first()["row_count"] == 4
 
 
+def test_latency_reads_each_raw_id_once(spark):
+    _, bronze, silver = layers(spark)
+    bronze, silver = (spark.createDataFrame([], layer.schema) for layer in (bronze, silver))
+    plan = health.layer_latency(bronze, silver)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_sla_boundary_and_empty(spark):
     rows = [(f"T{i}", 0, i, 0, i, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 2000) for i in range(3)]
     latest = spark.createDataFrame(rows, "transaction_id string, bronze_partition int, bronze_offset bigint, "
