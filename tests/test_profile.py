@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from helpers import messages, payload
-from txnlens.operators import ingest, profile
+from txnlens.operators import drift, ingest, profile
+from txnlens.sources import storage
 
 AS_OF = "2024-01-30 23:59:59"
 
@@ -62,3 +63,12 @@ def test_basic_stats_and_snapshot(spark):
     assert snap["total_records"] == 4 and float(snap["quality_score"]) == 95.0
     assert snap["null_percentage"]["user_id"] == 0.0
     assert snap["amount_stats"]["p95"] == 12500000.0
+
+
+def test_drift_parses_each_message_once(spark, monkeypatch):
+    parsed = ingest.parse_messages(messages(spark, [payload(), payload(amount="x")]))
+    raw = ingest.to_bronze(parsed, AS_OF).localCheckpoint()
+    plans, store = [], storage.checkpoint
+    monkeypatch.setattr(storage, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    assert drift.profile_drift(raw).count() == 4
+    assert sum("parseJson" in plan for plan in plans) == 1
