@@ -100,3 +100,20 @@ def test_topic_stream_equals_batch_in_any_portions(spark, scratch):
     got = {tuple(r) for r in daily.drop("updated_at").collect()}
     assert got == want | {(dt.date(2023, 12, 31), 5) + (None,) * 8}
     assert {tuple(r) for r in run().collect()} == {tuple(r) for r in daily.collect()}
+
+
+def test_topic_stream_shares_files_and_repeats_safely(spark, scratch):
+    log = messages(spark, [payload(transaction_id=f"T{i}", timestamp=f"2024-01-{1 + i % 3:02}T10:00:00") for i in range(24)])
+    log.repartition(4, "msg_offset").write.parquet(f"{scratch}/landed")
+    saved = spark.createDataFrame([], DAILY)
+
+    def run(checkpoint):
+        stream = s_ingest.read_message_stream(spark, f"{scratch}/landed", files_per_batch=4)
+        query = topic.keep_tables_current(stream, f"{scratch}/tables", f"{scratch}/{checkpoint}", saved, "2024-01-30")
+        query.awaitTermination()
+        assert query.exception() is None and query.lastProgress["batchId"] == 0
+        return {tuple(r) for r in topic.daily_table(spark, f"{scratch}/tables", saved).drop("updated_at").collect()}
+
+    first = run("checkpoint")
+    assert sum(r[1] for r in first) == 24
+    assert run("lost_checkpoint") == first  # the batch is repeated and replaces its own rows
