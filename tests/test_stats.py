@@ -45,3 +45,15 @@ def test_box_stats(spark):
     q1, med, q3 = np.percentile(xs, [25, 50, 75])
     assert (r["q1"], r["median"], r["q3"]) == (q1, med, q3)
     assert (r["lower_whisker"], r["upper_whisker"], r["beyond"]) == (1.0, 8.0, 1)
+
+
+def test_histogram_computes_values_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize([(float(v),) for v in range(20)], 2).map(count), "v double")
+    assert sum(r["row_count"] for r in stats.histogram(df, "v", 5).collect()) == 20
+    assert seen.value == 20
