@@ -106,6 +106,17 @@ def test_dedupe_state_holds_the_last_hour_only(spark, scratch):
     assert sorted(r["batch_id"] for r in live) == [2, 3]
 
 
+def test_dedupe_keeps_no_batch_in_memory(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(f"T{k % 5}", dt.datetime(2024, 1, 1), 0, k) for k in range(10)],
+                                 "transaction_id string, bronze_ingestion_time timestamp_ntz, source_partition int, source_offset bigint")
+    rows.write.parquet(f"{scratch}/in")
+    kept = []
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self) or self)
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")
+    s_enrich.dedupe_stream(stream, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+    assert s_enrich.read_deduped(spark, f"{scratch}/out", rows.schema).count() == 5 and not kept
+
+
 def test_running_counters(spark, scratch):
     msgs = messages(spark, values())
     s_ingest.land_segments(msgs, f"{scratch}/landed", 10)
