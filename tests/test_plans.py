@@ -5,6 +5,8 @@ import datetime as dt
 
 from helpers import messages, payload
 from txnlens.operators import enrich, ingest, marts, outliers
+from txnlens.plans.lake import Lake
+from txnlens.sources import storage, tables
 
 AS_OF = "2024-01-30 23:59:59"
 
@@ -49,3 +51,17 @@ def test_zscore_statistics_are_partially_aggregated_and_broadcast(spark, scratch
     p = plan(outliers.user_zscores(spark.read.parquet(f"{scratch}/silver"), AS_OF))
     assert "partial_stddev_samp" in p or "partial_avg" in p
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_enriched_rows_come_from_the_log_in_one_pass(spark, scratch, monkeypatch):
+    log = messages(spark, [payload(), payload(amount=0.2), payload(amount="much"), b"[1]"])
+    log.write.parquet(tables.table_path(scratch, tables.MESSAGES))
+    written = []
+    new_folder = storage.new_folder
+    monkeypatch.setattr(storage, "new_folder", lambda s, name: written.append(name) or new_folder(s, name))
+    direct = Lake(spark, scratch, AS_OF)
+    rows = direct.enriched().collect()
+    assert written == ["enriched"] and {r["outcome"] for r in rows} == {"silver", "filtered", "untyped"}
+    stored = enrich.enrichment_outcomes(direct.bronze(), direct.as_of).select(*direct.enriched().columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows))
+    assert written == ["enriched", "ingest"]
