@@ -40,6 +40,14 @@ def test_latency_reads_each_raw_id_once(spark):
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_enrichment_does_not_check_accepted_texts_again(spark):
+    _, bronze, _ = layers(spark)
+    plan = enrich.to_silver(spark.createDataFrame([], bronze.schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1 and "xxhash64" not in plan
+    event = next(line for line in plan.splitlines() if "_event, " in line)
+    assert event.count("$.timestamp") == 1
+
+
 def test_sla_boundary_and_empty(spark):
     rows = [(f"T{i}", 0, i, 0, i, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 2000) for i in range(3)]
     latest = spark.createDataFrame(rows, "transaction_id string, bronze_partition int, bronze_offset bigint, "
