@@ -33,6 +33,19 @@ def test_latency_join_never_broadcasts_the_raw_table(spark):
     assert quantiles.first()["row_count"] == 4
 
 
+def test_latency_join_of_stored_layers_is_a_shuffle(spark, scratch):
+    """Spark knows the size of stored tables and underrates that of ids read from their JSON texts."""
+    _, bronze, silver = layers(spark)
+    stored = []
+    for name, layer in (("raw", bronze), ("enriched", silver)):
+        layer.write.parquet(f"{scratch}/{name}")
+        stored.append(spark.read.parquet(f"{scratch}/{name}"))
+    quantiles = health.approx_latency_quantiles(health.layer_latency(*stored))
+    assert [r["row_count"] for r in quantiles.collect()] == [4]
+    plan = quantiles._jdf.queryExecution().executedPlan().toString()  # also holds what Spark changed while running
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_latency_reads_each_raw_id_once(spark):
     _, bronze, silver = layers(spark)
     bronze, silver = (spark.createDataFrame([], layer.schema) for layer in (bronze, silver))
